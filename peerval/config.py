@@ -37,6 +37,8 @@ MKTVAL_QUANTILES = 20
 NOMINAL_PRICE_FLOOR = 10000.0
 MARKET_PRICE_FLOOR = 50000.0
 SALE_CUTOFF_YEAR = 2025
+# Years since the last sale given to a lot with no qualifying sale.
+UNSOLD_YEARS_SINCE_SALE = 26
 
 # Clean roll columns and their types, in output order.
 ROLL_COLUMNS = (

@@ -124,3 +124,36 @@ def labelled_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled rows whose FY2026 label is not unknown."""
     return labelled_panel(spark, tables_dir).where(F.col("target_2026") != config.UNKNOWN)
+
+
+def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales from the workbook rows (stage). Fails when no sales book is readable."""
+    from peerval.sources import sales as sales_source
+
+    def build():
+        rows = table(spark, tables_dir, "sale_rows")
+        books = rows.where(sales_source.is_book(F.col("source_file")) & (F.col("sheet_no") == 0)).limit(1).count()
+        if books == 0:
+            raise ValueError(f"no readable sales book in {tables_dir}")
+        return sales_source.clean_sales(rows)
+
+    return stages.stage(spark, tables_dir, "sales", build)
+
+
+def sale_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-lot qualifying sale aggregates and price trend (stage)."""
+    from peerval.operators import sales_stats
+
+    return stages.stage(spark, tables_dir, "sale_aggregates", lambda: sales_stats.sale_aggregates(sales(spark, tables_dir)))
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bbl, target_2026 and the 138 model features of every known record (stage)."""
+    from peerval.operators import features
+
+    return stages.stage(
+        spark,
+        tables_dir,
+        "features",
+        lambda: features.feature_table(known(spark, tables_dir), sale_aggregates(spark, tables_dir)),
+    )

@@ -197,3 +197,92 @@ def zip_label_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_root(spark: SparkSession, tables_dir: str) -> str:
     """The folder holding the stage tables derived from ``tables_dir``."""
     return stages.stage_dir(spark, tables_dir, "")
+
+
+# ── Sales ──────────────────────────────────────────────────────────────────────
+
+
+def sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales: header detection, name alignment, market-price filter, parsed values, lot key, repeats removed."""
+    return pipeline.sales(spark, tables_dir)
+
+
+def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales file: is it a book, its header row, its data rows and the wanted columns its header lacks."""
+    from peerval.sources import sales as sales_source
+
+    return sales_source.workbook_inventory(table(spark, tables_dir, "sale_rows"))
+
+
+def sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per sales year, lot-key length distribution and NULL counts per column of the clean sales."""
+    s = pipeline.sales(spark, tables_dir)
+    by_year = s.groupBy(F.col("sale_year").cast("string").alias("item")).agg(F.count(F.lit(1)).alias("value"))
+    by_len = s.groupBy(F.length("bbl").cast("string").alias("item")).agg(F.count(F.lit(1)).alias("value"))
+    nulls = s.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in s.columns]).select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in s.columns]))
+    ).where(F.col("value") > 0)
+    return (
+        by_year.select(F.lit("rows_by_year").alias("measure"), "item", "value")
+        .unionByName(by_len.select(F.lit("key_length").alias("measure"), "item", "value"))
+        .unionByName(nulls.select(F.lit("nulls").alias("measure"), "item", F.col("value").cast("bigint")))
+    )
+
+
+def sale_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lot: count, maximum, median and most recent price and year of qualifying sales."""
+    return pipeline.sale_aggregates(spark, tables_dir).drop("sale_price_trend")
+
+
+def sale_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lot least-squares slope of qualifying sale price on sales year."""
+    return pipeline.sale_aggregates(spark, tables_dir).select("bbl", "sale_price_trend")
+
+
+def lot_sale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve sales features of each known labelled record, zero-filled without qualifying sales."""
+    from peerval.operators import sales_stats
+
+    out = sales_stats.sale_features(pipeline.known(spark, tables_dir), pipeline.sale_aggregates(spark, tables_dir))
+    return out.select(
+        "bbl", "has_recent_sale", "n_sales", "max_sale_price", "median_sale_price", "last_sale_price",
+        "last_sale_year", "sale_price_trend", "log_last_sale_price", "years_since_sale", "sale_price_per_sqft",
+        "sale_to_assess_ratio", "log_sale_to_assess",
+    )
+
+
+def sale_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of known labelled records with a qualifying sale, with a warning below thirty percent."""
+    from peerval.operators import sales_stats
+
+    return sales_stats.join_coverage(lot_sale_features(spark, tables_dir))
+
+
+def sale_to_assessment_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median sale price to base-year market value per borough, building class and sales year."""
+    from peerval.operators import sales_stats
+
+    return sales_stats.sale_to_assessment_ratio(pipeline.sales(spark, tables_dir), pipeline.roll(spark, tables_dir))
+
+
+def approx_distinct_sold_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct lots sold per borough and sales year."""
+    from peerval.operators import sales_stats
+
+    return sales_stats.approx_distinct_sold_lots(pipeline.sales(spark, tables_dir))
+
+
+def label_vs_sale_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per FY2026 label, median and mean ratio of last sale price to FY2025 assessed value, sold records only."""
+    from peerval.operators import sales_stats
+
+    f = sales_stats.sale_features(pipeline.known(spark, tables_dir), pipeline.sale_aggregates(spark, tables_dir))
+    return (
+        f.where(F.col("has_recent_sale") == 1)
+        .groupBy("target_2026")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.percentile("sale_to_assess_ratio", 0.5).alias("median_sale_to_assess"),
+            F.avg("sale_to_assess_ratio").alias("mean_sale_to_assess"),
+        )
+    )
