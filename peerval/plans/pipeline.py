@@ -157,3 +157,46 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "features",
         lambda: features.feature_table(known(spark, tables_dir), sale_aggregates(spark, tables_dir)),
     )
+
+
+def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table with the 80/20 stratified ``split`` (stage): the model input of every fit."""
+    from peerval.operators import sampling
+
+    return stages.stage(
+        spark, tables_dir, "model_table", lambda: sampling.stratified_split(feature_table(spark, tables_dir))
+    )
+
+
+def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bbl, target_2026, split and the 138 features as one array, NULL and NaN as 0 (stage, reused by every fit)."""
+
+    def build():
+        t = model_table(spark, tables_dir)
+        values = [F.coalesce(F.nanvl(F.col(f), F.lit(0.0)), F.lit(0.0)) for f in config.FEATURES]
+        return t.select("bbl", "target_2026", "split", F.array(*values).alias("features"))
+
+    return stages.stage(spark, tables_dir, "training_matrix", build)
+
+
+def stand_in_predictions(spark: SparkSession, tables_dir: str, years=(2025, 2024)) -> DataFrame:
+    """(model, truth, prediction): each history year's status as a stand-in model of the FY2026 label.
+
+    Model 'fy{y}' predicts a known record's FY{y} status; records whose FY{y}
+    status is unknown are left out of that model.
+    """
+    k = known(spark, tables_dir)
+
+    def status(y):
+        return (
+            F.when(F.col(f"overvalued_{y}") == 1, "overvalued")
+            .when(F.col(f"undervalued_{y}") == 1, "undervalued")
+            .when(F.col(f"fairly_valued_{y}") == 1, "fairly_valued")
+        )
+
+    entries = [F.struct(F.lit(f"fy{y}").alias("model"), status(y).alias("prediction")) for y in years]
+    return (
+        k.select(F.col("target_2026").alias("truth"), F.inline(F.array(*entries)))
+        .where(F.col("prediction").isNotNull())
+        .select("model", "truth", "prediction")
+    )

@@ -286,3 +286,293 @@ def label_vs_sale_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.avg("sale_to_assess_ratio").alias("mean_sale_to_assess"),
         )
     )
+
+
+# ── Features of the known records ─────────────────────────────────────────────
+
+
+def _row_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from peerval.operators import features
+
+    return features.with_row_features(pipeline.known(spark, tables_dir))
+
+
+def _select(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.select("bbl", *cols)
+
+
+def structure_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age, logged areas, area per unit, coverage, lot area and construction era of each known record."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.structure_columns()))
+
+
+def snapshot_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FY2025 assessed value per square foot, land share, market-to-assessed ratio, their logs and the age interaction."""
+    return _select(
+        _row_features(spark, tables_dir),
+        ["assess_per_sqft", "log_assess_per_sqft", "land_to_total", "mkt_to_assess", "log_mkt_to_assess", "age_x_assess_per_sqft"],
+    )
+
+
+def log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ln(1 + value) of assessed total, land and market value in each history year."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.log_history_columns()))
+
+
+def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clipped year-over-year growth of assessed total, land and market value."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.yoy_columns()))
+
+
+def assessment_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample standard deviation of each known record's five yearly assessed growth rates."""
+    return _select(_row_features(spark, tables_dir), ["assess_volatility"])
+
+
+def value_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FY2020 to FY2025 growth of assessed and market value and their spread."""
+    return _select(_row_features(spark, tables_dir), ["assess_trend", "mkt_trend", "mkt_vs_assess_trend_spread"])
+
+
+def next_year_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line FY2026 projection of each measure, its ratio and residual to the last history year."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.projection_columns()))
+
+
+def growth_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly gap between market-value and assessed-value growth."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.gap_columns()))
+
+
+def cumulative_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative growth of assessed and market value since FY2020, per year."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.cumulative_columns()))
+
+
+def growth_acceleration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in assessed growth rate from one year to the next."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.acceleration_columns()))
+
+
+def area_normalised_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assessed value per square foot and land share of assessed value in each history year."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.area_history_columns()))
+
+
+def label_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years each known record spent in each status and its dominant status code."""
+    from peerval.operators import features
+
+    return _select(_row_features(spark, tables_dir), list(features.consistency_columns()))
+
+
+def assessment_cap_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1 when the latest assessed growth lies in the four-to-seven percent cap band."""
+    return _select(_row_features(spark, tables_dir), ["assess_at_cap"])
+
+
+def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer codes of borough, building class, ZIP code and zoning by sorted position of their text."""
+    from peerval.operators import features
+
+    return features.category_dictionary(pipeline.known(spark, tables_dir))
+
+
+def zip_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, median and spread of FY2025 assessed value per ZIP code and each record's ratio to its ZIP median."""
+    from peerval.operators import features
+
+    df = features.with_benchmarks(pipeline.known(spark, tables_dir))
+    return df.select("bbl", "zip_code", "zip_mean_assess", "zip_median_assess", "zip_assess_std", "assess_vs_zip_median")
+
+
+def bldg_class_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median FY2025 assessed value per building class and each record's ratio to its class median."""
+    from peerval.operators import features
+
+    df = features.with_benchmarks(pipeline.known(spark, tables_dir))
+    return df.select(
+        "bbl", "bldg_class", "bldg_class_mean_assess", "bldg_class_median_assess", "assess_vs_bldg_class_median"
+    )
+
+
+def assessment_cap_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history year and tax class, the share of known records whose assessed growth is in the cap band."""
+    df = _row_features(spark, tables_dir)
+    years = config.HISTORY_YEARS[1:]
+    long = df.select(
+        "fintaxclass",
+        F.inline(F.array(*[F.struct(F.lit(y).alias("fy"), F.col(f"assess_yoy_fy{y}").alias("g")) for y in years])),
+    )
+    agg = long.groupBy("fy", "fintaxclass").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("g").between(0.04, 0.07)).alias("at_cap")
+    )
+    return agg.select(F.col("fy").cast("int"), "fintaxclass", "rows", "at_cap", (F.col("at_cap") / F.col("rows")).alias("share"))
+
+
+def borough_assessment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median yearly growth of assessed and market value per borough over the known records."""
+    df = reports.with_boro_name(_row_features(spark, tables_dir), table(spark, tables_dir, "boroughs"))
+    years = config.HISTORY_YEARS[1:]
+    long = df.select(
+        "boro_name",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(y).alias("fy"), F.col(f"assess_yoy_fy{y}").alias("a"), F.col(f"mkt_yoy_fy{y}").alias("m"))
+                    for y in years
+                ]
+            )
+        ),
+    )
+    return long.groupBy("boro_name", "fy").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile("a", 0.5).alias("median_assess_yoy"),
+        F.percentile("m", 0.5).alias("median_mkt_yoy"),
+    ).select("boro_name", F.col("fy").cast("int"), "rows", "median_assess_yoy", "median_mkt_yoy")
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bbl, FY2026 label and the 138 model features of every known record."""
+    return pipeline.feature_table(spark, tables_dir)
+
+
+# ── Splits, samples, folds and weights ─────────────────────────────────────────
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """80/20 train/test split of the known records with exact per-label quotas (seed 42)."""
+    return pipeline.model_table(spark, tables_dir).select("bbl", "target_2026", "split")
+
+
+def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known record's 138 features as an array (NULL as 0), its label and its split."""
+    return pipeline.training_matrix(spark, tables_dir)
+
+
+def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.model_table(spark, tables_dir).where(F.col("split") == "train")
+
+
+def stratified_sample(spark: SparkSession, tables_dir: str, n: int = 100000) -> DataFrame:
+    """Label-stratified sample of n training records (seed 42), as the linear model job draws."""
+    from peerval.operators import sampling
+
+    return sampling.stratified_sample(_train(spark, tables_dir), n).select("bbl", "target_2026")
+
+
+def uniform_sample(spark: SparkSession, tables_dir: str, n: int = 20000) -> DataFrame:
+    """Simple random sample of n known records (seed 42)."""
+    from peerval.operators import sampling
+
+    return sampling.uniform_sample(pipeline.model_table(spark, tables_dir), n).select("bbl", "target_2026")
+
+
+def fold_assignment(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Training records assigned to k label-stratified folds (seed 42)."""
+    from peerval.operators import sampling
+
+    return sampling.assign_folds(_train(spark, tables_dir), k).select("bbl", "target_2026", "fold")
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced class weights of the training records."""
+    from peerval.operators import sampling
+
+    return sampling.balanced_weights(_train(spark, tables_dir))
+
+
+def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the most frequent label among the training records."""
+    from peerval.operators import sampling
+
+    return sampling.majority_baseline(_train(spark, tables_dir))
+
+
+# ── Metrics and diagnostics ────────────────────────────────────────────────────
+
+
+def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, macro and weighted F1 of the year-status stand-in models against the FY2026 labels."""
+    from peerval.operators import metrics
+
+    return metrics.classification_metrics(pipeline.stand_in_predictions(spark, tables_dir))
+
+
+def class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-label precision, recall, F1 and support of the stand-in models."""
+    from peerval.operators import metrics
+
+    return metrics.class_report(pipeline.stand_in_predictions(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled 3x3 confusion counts of the stand-in models."""
+    from peerval.operators import metrics
+
+    return metrics.confusion_matrix(pipeline.stand_in_predictions(spark, tables_dir))
+
+
+def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stand-in models ranked by macro F1, flagged when more than three points below the best."""
+    from peerval.operators import metrics
+
+    return metrics.model_comparison(metrics.classification_metrics(pipeline.stand_in_predictions(spark, tables_dir)))
+
+
+def confidence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confidence profile of add-one smoothed status-count probabilities of each known record."""
+    from peerval.operators import metrics
+
+    lc = label_consistency(spark, tables_dir)
+    o, u, f = F.col("consistent_overvalued"), F.col("consistent_undervalued"), F.col("consistent_fair")
+    n = o + u + f + 3
+    po, pu, pf = (o + 1) / n, (u + 1) / n, (f + 1) / n
+    conf = F.greatest(po, pu, pf)
+    pred = F.when(po == conf, "overvalued").when(pu == conf, "undervalued").otherwise("fairly_valued")
+    return metrics.confidence_profile(lc.select(conf.alias("confidence"), pred.alias("prediction")))
+
+
+def label_sanity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label: value per square foot and market-to-assessed ratio, with a pass flag."""
+    from peerval.operators import metrics
+
+    return metrics.label_sanity(pipeline.known(spark, tables_dir))
+
+
+def collinear_features(spark: SparkSession, tables_dir: str, threshold: float = 0.97) -> DataFrame:
+    """Feature pairs whose absolute Pearson correlation over all known records exceeds the threshold."""
+    from peerval.models import matrix
+
+    return matrix.collinear_pairs(pipeline.training_matrix(spark, tables_dir), threshold)
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-feature mean, population deviation and scale fitted on the training records."""
+    from peerval.models import matrix
+
+    return matrix.standardizer(pipeline.training_matrix(spark, tables_dir).where(F.col("split") == "train"))
+
+
+def pca_fit(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
+    """Explained variance share of the first k principal components of the standardised training features."""
+    from peerval.models import matrix
+
+    train = pipeline.training_matrix(spark, tables_dir).where(F.col("split") == "train")
+    return matrix.pca_variance(train, k)
