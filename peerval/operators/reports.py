@@ -191,3 +191,55 @@ def zip_label_shares(labelled: DataFrame) -> DataFrame:
         (F.col("undervalued") / F.col("rows")).alias("share_under"),
         (F.col("fairly_valued") / F.col("rows")).alias("share_fair"),
     )
+
+
+LOOKUP_COLUMNS = ("bbl", "boro_name", "bldg_class", "gross_sqft", "yrbuilt", "zip_code", "units", "num_bldgs", "bld_story", "target_2026")
+
+
+def lot_lookup(requests: DataFrame, labelled: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """Answer each typed lot key: one row per matching labelled record, or one unmatched row.
+
+    The typed text is stripped of surrounding Unicode white space and matched
+    exactly. The join is a left join on the lot key; a key asked for very
+    often is a skewed join key on the request side, which AQE's skew handling
+    splits across tasks.
+    """
+    lots = with_boro_name(labelled, boroughs).select(
+        F.col("bbl").alias("_key"),
+        "bbl",
+        "boro_name",
+        "bldg_class",
+        "gross_sqft",
+        "yrbuilt",
+        strip_ws("zip_code").alias("zip_code"),
+        "units",
+        "num_bldgs",
+        "bld_story",
+        "target_2026",
+    )
+    req = requests.select("request_id", strip_ws("bbl_text").alias("lookup_key"))
+    j = req.join(lots, req["lookup_key"] == lots["_key"], "left")
+    return j.select(
+        "request_id", "lookup_key", F.col("_key").isNotNull().alias("matched"), *[F.col(c) for c in LOOKUP_COLUMNS]
+    )
+
+
+def exemplars(labelled: DataFrame, n: int = 100, seed: int = config.SEED) -> DataFrame:
+    """A reproducible set of n known lots stratified by (label, borough), with one quick pick per label."""
+    from peerval.operators import sampling
+
+    rows = labelled.where(F.col("target_2026") != config.UNKNOWN).withColumn(
+        "_stratum", F.concat_ws("|", F.col("target_2026"), F.coalesce(F.col("boro").cast("string"), F.lit("")))
+    )
+    counts = sampling.class_counts(rows, "_stratum")
+    if sum(counts.values()) <= n:
+        picked = sampling.ranked(rows, ["_stratum"], seed)
+    else:
+        quotas = sampling.sample_quotas(counts, n)
+        q = F.create_map(*[x for c, k in quotas.items() for x in (F.lit(c), F.lit(k))])
+        picked = sampling.ranked(rows, ["_stratum"], seed).where(F.col("_rank") <= q[F.col("_stratum")])
+    # The picked set has at most n rows; the quick pick is its smallest hash per label.
+    w = Window.partitionBy("target_2026").orderBy("_h", "bbl")
+    return picked.select(
+        "bbl", "target_2026", "boro", (F.row_number().over(w) == 1).alias("quick_pick")
+    )

@@ -576,3 +576,138 @@ def pca_fit(spark: SparkSession, tables_dir: str, k: int = 60) -> DataFrame:
 
     train = pipeline.training_matrix(spark, tables_dir).where(F.col("split") == "train")
     return matrix.pca_variance(train, k)
+
+
+# ── Lookups, exemplars, approximate statistics and the dashboard ──────────────
+
+
+def lot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer typed lot lookups with the lot's attributes and FY2026 label, reporting keys that match nothing."""
+    return reports.lot_lookup(
+        table(spark, tables_dir, "lot_requests"), pipeline.labelled_panel(spark, tables_dir), table(spark, tables_dir, "boroughs")
+    )
+
+
+def exemplar_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hundred labelled lots stratified by label and borough, with one quick pick per label."""
+    return reports.exemplars(pipeline.labelled_panel(spark, tables_dir))
+
+
+def approx_peer_medians(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median value per square foot per borough and building class (rank error about n / accuracy)."""
+    base = peer_labels_base(spark, tables_dir).where(
+        F.col("value_per_sqft").isNotNull() & F.col("boro").isNotNull() & F.col("bldg_class").isNotNull()
+    )
+    return base.groupBy("boro", "bldg_class").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value_per_sqft", 0.5, accuracy).alias("approx_median")
+    )
+
+
+def approx_market_bins(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """FY2025 market-value ventile bins from approximate inner edges and exact outer edges."""
+    el = pipeline.eligible(pipeline.assessment_panel(spark, tables_dir))
+    plan = binning.bin_plan(el, approx_accuracy=accuracy)
+    p = plan["mktval_bin"]
+    return el.select("bbl", p["x"].alias("x"), binning.bin_label(p["x"], p["edges"], p["labels"]).alias("mktval_bin"))
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every dashboard report from the labelled table into one folder; return (report, rows, path)."""
+    out = stages.fresh_dir(spark, "dashboard")
+    parts = {
+        "label_totals": label_totals,
+        "borough_label_crosstab": borough_label_crosstab,
+        "top_building_classes": top_building_classes,
+        "value_histogram": value_histogram,
+        "borough_summary": borough_summary,
+    }
+    rows = []
+    for name, fn in parts.items():
+        path = f"{out}/{name}"
+        fn(spark, tables_dir).coalesce(1).write.parquet(path)
+        rows.append((name, path))
+    listing = spark.createDataFrame(rows, "report string, path string")
+    counts = None
+    for name, path in rows:
+        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return listing.join(counts, "report").select("report", "rows", "path")
+
+
+def lot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed lot key: attributes, label, assessment history, peer comparison and yearly status history."""
+    look = lot_lookup(spark, tables_dir)
+    labelled = pipeline.labelled_panel(spark, tables_dir)
+    hist = reports.value_history(labelled).groupBy("bbl").agg(
+        F.array_sort(F.collect_set(F.struct("fy", "value"))).alias("assessment_history")
+    )
+    status = reports.status_history(labelled).groupBy("bbl").agg(
+        F.array_sort(F.collect_set(F.struct("fy", "status"))).alias("status_history")
+    )
+    peers_ = reports.peer_comparison(labelled).groupBy("bbl").agg(
+        F.first(F.struct("value_per_sqft", "peer_size", "peer_median", "peer_p25", "peer_p75", "pct_vs_median",
+                         "band_low", "band_high", "spread"), ignorenulls=True).alias("peer_comparison")
+    )
+    return look.join(hist, "bbl", "left").join(status, "bbl", "left").join(peers_, "bbl", "left")
+
+
+# ── Streaming jobs ─────────────────────────────────────────────────────────────
+
+
+def _stream_root(spark: SparkSession, tables_dir: str, name: str) -> str:
+    if stages.reuse_enabled(spark):
+        return stages.stage_dir(spark, tables_dir, name)
+    return stages.fresh_dir(spark, name)
+
+
+def roll_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest roll lines arriving as a stream into the clean yearly roll (same final rows as the batch ingest)."""
+    from peerval.streaming import jobs as streams
+
+    root = _stream_root(spark, tables_dir, "roll_stream")
+    lines = streams.table_stream(spark, tables_dir, "roll_lines")
+    return streams.roll_stream_ingest(spark, lines, table(spark, tables_dir, "roll_layout"), root)
+
+
+def sale_stream_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-lot sale aggregates maintained while workbook rows arrive as a stream."""
+    from peerval.streaming import jobs as streams
+
+    root = _stream_root(spark, tables_dir, "sale_stream")
+    return streams.sale_stream_aggregates(spark, streams.table_stream(spark, tables_dir, "sale_rows"), root)
+
+
+def lot_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lot lookups arriving as a stream, answered against the labelled table and appended to an output table."""
+    from peerval.streaming import jobs as streams
+
+    root = _stream_root(spark, tables_dir, "lookup_stream")
+    requests = streams.table_stream(spark, tables_dir, "lot_requests")
+    return streams.lot_lookup_stream(
+        spark, requests, pipeline.labelled_panel(spark, tables_dir), table(spark, tables_dir, "boroughs"), root
+    )
+
+
+def diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six checks with a verdict each: tree importances, model gap, collinearity, confidence, label sanity, sales coverage."""
+    from peerval.plans import model_jobs
+
+    audit = model_jobs.importance_audit(spark, tables_dir).first()
+    comparison = model_jobs.linear_comparison(spark, tables_dir).collect()
+    collinear = collinear_features(spark, tables_dir).count()
+    scored = model_jobs.model_scoring(spark, tables_dir)
+    borderline = scored.agg(F.avg(F.when(F.col("confidence") < 0.5, 1.0).otherwise(0.0)).alias("b")).first()["b"] or 0.0
+    sanity = label_sanity(spark, tables_dir).first()
+    coverage = sale_join_coverage(spark, tables_dir).first()
+    flagged = [r["model"] for r in comparison if r["flagged"]]
+    rows = [
+        ("importance", f"{audit['zero_features']} unused, {audit['low_features']} weak, top-10 share {audit['top10_share']:.3f}, "
+         f"sales share {audit['sales_share']:.3f}", audit["zero_features"] == 0),
+        ("model_gap", "models more than 3 points below the best: " + (", ".join(flagged) or "none"), not flagged),
+        ("collinearity", f"{collinear} feature pairs above 0.97", collinear == 0),
+        ("confidence", f"borderline share (confidence < 0.5): {100 * borderline:.1f}%", borderline < 0.2),
+        ("label_sanity", "overvalued mean value per square foot above undervalued" if sanity and sanity["passes"]
+         else "overvalued mean value per square foot not above undervalued", bool(sanity and sanity["passes"])),
+        ("sales_coverage", f"{coverage['pct_matched']:.1f}% of known records have a qualifying sale", not coverage["warning"]),
+    ]
+    return spark.createDataFrame(rows, "check string, detail string, passed boolean")
