@@ -75,7 +75,9 @@ def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
 
 
 def stage_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{work_root(spark)}/stages/{input_signature(spark, tables_dir)}/{name}"
+    """Stage folder of ``name``; ``peerval.stages.namespace`` separates independent runs over the same inputs."""
+    namespace = spark.conf.get("peerval.stages.namespace", "shared")
+    return f"{work_root(spark)}/stages/{namespace}/{input_signature(spark, tables_dir)}/{name}"
 
 
 def reuse_enabled(spark: SparkSession) -> bool:
