@@ -211,3 +211,18 @@ def linear_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted models ranked by test macro F1 (rounded to 4 decimals), flagged when 3 points below the best."""
     lin = linear_model_job(spark, tables_dir).select("model", F.col("test_f1_macro").alias("f1_macro"))
     return metrics.model_comparison(lin)
+
+
+def model_search_resume(spark: SparkSession, tables_dir: str, model_keys=("linear_l2", "linear_l1", "linear_elasticnet")) -> DataFrame:
+    """Resume the stopped search from the trial ledger: keep recorded scores, cross-validate only untried candidates."""
+    from peerval.models import tuning
+
+    base = stages.stage_dir(spark, tables_dir, "search")
+    result = f"{base}/result-{'-'.join(model_keys)}"
+    if stages.reuse_enabled(spark) and stages.exists(spark, f"{result}/_SUCCESS"):
+        return spark.read.parquet(result)
+    out = tuning.resume_search(
+        spark, pipeline.training_matrix(spark, tables_dir), pipeline.table(spark, tables_dir, "trial_ledger"), base, model_keys
+    )
+    out.coalesce(1).write.mode("errorifexists").parquet(result)
+    return spark.read.parquet(result)
