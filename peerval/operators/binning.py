@@ -1,9 +1,10 @@
 """Peer-group bins: decade of construction, residential-size quintiles, market-value ventiles.
 
 Quantile edges are computed once over the eligible rows with exact,
-linearly interpolated quantiles (one array ``percentile`` call per column),
-repeated edges are dropped, and the few edges are brought to the driver as
-literals, so assigning a bin is a plain projection with no join.
+linearly interpolated quantiles from a distributed sort
+(``quantiles.group_quantiles`` with no keys, so no task holds the whole
+column), repeated edges are dropped, and the few edges are brought to the
+driver as literals, so assigning a bin is a plain projection with no join.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerval import config
+from peerval.operators.quantiles import group_quantiles
 
 
 def decade_bin(c: str | Column) -> Column:
@@ -30,9 +32,10 @@ def dedupe_sorted(edges: list[float]) -> list[float]:
 
 def filled(df: DataFrame, c: str) -> tuple[Column, float | None]:
     """Column with NULL replaced by the median of its non-NULL values, and that median."""
-    median = df.agg(F.median(c).alias("m")).first()["m"]
-    if median is None:
+    row = group_quantiles(df.select(c), [], c, [0.5], ["m"]).first()
+    if row is None or row["m"] is None:
         return F.col(c), None
+    median = row["m"]
     return F.coalesce(F.col(c), F.lit(float(median))), float(median)
 
 
@@ -40,8 +43,11 @@ def quantile_edges(df: DataFrame, x: Column, q: int, approx_accuracy: int | None
     """Distinct quantile edges at 0, 1/q, ..., 1 of x (exact and interpolated unless approximate)."""
     probs = [i / q for i in range(q + 1)]
     if approx_accuracy is None:
-        row = df.agg(F.percentile(x, F.array(*[F.lit(p) for p in probs])).alias("e")).first()
-        edges = row["e"]
+        names = [f"e{i}" for i in range(len(probs))]
+        row = group_quantiles(df.select(x.alias("_x")), [], "_x", probs, names).first()
+        if row is None:
+            return []
+        edges = [row[nm] for nm in names]
     else:
         row = df.agg(
             F.min(x).alias("lo"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import cap, clip, growth, log1p0, min1, z
+from peerval.operators.quantiles import group_medians
 
 YEARS = config.HISTORY_YEARS
 ERA_EDGES = (0, 1900, 1940, 1960, 1980, 2000, 2010, 2030)
@@ -176,10 +177,12 @@ def with_row_features(known: DataFrame) -> DataFrame:
 def group_benchmarks(known: DataFrame, key: str, prefix: str, with_std: bool) -> DataFrame:
     """Mean, exact median (and sample deviation) of FY2025 assessed value per key; NULL key joins none."""
     t = F.col("finacttot_fy2025")
-    aggs = [F.avg(t).alias(f"{prefix}_mean_assess"), F.percentile(t, 0.5).alias(f"{prefix}_median_assess")]
+    aggs = [F.avg(t).alias(f"{prefix}_mean_assess")]
     if with_std:
         aggs.append(F.coalesce(F.stddev_samp(t), F.lit(0.0)).alias(f"{prefix}_assess_std"))
-    return known.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    keyed = known.where(F.col(key).isNotNull())
+    medians = group_medians(keyed.select(key, "finacttot_fy2025"), [key], "finacttot_fy2025", f"{prefix}_median_assess")
+    return keyed.groupBy(key).agg(*aggs).join(medians, key, "left")
 
 
 def with_benchmarks(known: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerval import config
+from peerval.operators.quantiles import group_medians
 
 LABELS = config.LABELS
 
@@ -120,15 +121,20 @@ def label_sanity(known: DataFrame) -> DataFrame:
     rows = known.where(F.col("finacttot").isNotNull() & F.col("finmkttot").isNotNull() & F.col("gross_sqft").isNotNull())
     vps = F.col("finacttot") / F.greatest(F.col("gross_sqft"), F.lit(1.0))
     mta = F.col("finmkttot") / F.greatest(F.col("finacttot"), F.lit(1.0))
-    per = rows.select("target_2026", vps.alias("vps"), mta.alias("mta")).groupBy("target_2026").agg(
+    measured = rows.select("target_2026", vps.alias("vps"), mta.alias("mta"))
+    per = measured.groupBy("target_2026").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("vps").alias("vps_mean"),
-        F.percentile("vps", 0.5).alias("vps_median"),
         F.stddev_samp("vps").alias("vps_std"),
         F.avg("mta").alias("mta_mean"),
-        F.percentile("mta", 0.5).alias("mta_median"),
         F.stddev_samp("mta").alias("mta_std"),
     )
+    # A label holds a large share of all rows: its medians come from the distributed sort.
+    for m in ("vps", "mta"):
+        per = per.join(group_medians(measured, ["target_2026"], m, f"{m}_median"), ["target_2026"], "left")
+    per = per.select(
+        "target_2026", "rows", "vps_mean", "vps_median", "vps_std", "mta_mean", "mta_median", "mta_std"
+    )
     # One row per label: the pass flag compares two of those rows.
     w = Window.partitionBy()
     over = F.max(F.when(F.col("target_2026") == "overvalued", F.col("vps_mean"))).over(w)

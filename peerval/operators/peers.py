@@ -6,15 +6,13 @@ exact median of ``v`` in its finest peer group that has at least
 finer level resolved**, so this is not a rollup: it is five chained
 aggregate-and-join stages over the shrinking set of unresolved rows.
 
-Per level:
-
-- one ``groupBy(keys).agg(count, percentile(v, 0.5))`` over the unresolved
-  rows; exact percentile is partially aggregated map-side (value -> count
-  maps), so a hot group's rows are combined before they reach its reducer;
-- one inner join of the unresolved rows to the groups that resolve (the
-  group table is small; AQE broadcasts it when its measured size allows,
-  and otherwise splits skewed join partitions);
-- one anti join keeps the rows still unresolved for the next level.
+Per level, the unresolved rows with all keys present get their group's size
+and exact median from ``quantiles.with_group_quantiles``: one range
+partitioning on (keys, v), a small per-(group, partition) run table, and a
+join back through that run table. A group of any size is spread over as many
+tasks as its rows need, and each level's rows are checkpointed, which cuts
+the lineage of the next level. Rows of groups under ``min_size`` and rows
+with a NULL key at this level go on to the next level; no anti join is needed.
 
 A NULL grouping key joins no group (equi-joins never match NULL), as in the
 reference semantics. Key columns absent from the input are dropped from every
@@ -31,20 +29,15 @@ from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import label_of
+from peerval.operators.quantiles import with_group_quantiles
 
 
 def usable_levels(columns: list[str], levels=config.PEER_LEVELS) -> list[list[str]]:
     return [[k for k in level if k in columns] for level in levels]
 
 
-def peer_groups(rows: DataFrame, keys: list[str], value: str = "v") -> DataFrame:
-    """Count and exact median of ``value`` per group of equal, non-NULL keys."""
-    has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
-    return (
-        rows.where(has_keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("peer_size"), F.percentile(F.col(value), 0.5).alias("peer_median"))
-    )
+def has_keys(keys: list[str]):
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
 
 
 def classify_peers(
@@ -65,14 +58,19 @@ def classify_peers(
     parts = []
     for level, keys in enumerate(level_keys):
         keys = [*prefix, *keys]
-        groups = peer_groups(pending, keys, value).where(F.col("peer_size") >= min_size)
-        hit = pending.join(groups, keys, "inner")
+        sized = with_group_quantiles(pending.where(has_keys(keys)), keys, value, [0.5], ["peer_median"])
+        sized = sized.withColumnRenamed("n", "peer_size")
+        hit = sized.where(F.col("peer_size") >= min_size)
         parts.append(
             hit.withColumn("status", label_of(F.col(value), F.col("peer_median"), threshold)).withColumn(
                 "peer_level", F.lit(level)
             )
         )
-        pending = pending.join(groups.select(*keys), keys, "left_anti")
+        pending = (
+            sized.where(F.col("peer_size") < min_size)
+            .select(*pending.columns)
+            .unionByName(pending.where(~has_keys(keys)))
+        )
     leftover = pending.unionByName(rows.where(F.col(value).isNull()))
     parts.append(
         leftover.withColumn("peer_size", F.lit(None).cast("bigint"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import strip_ws
+from peerval.operators.quantiles import with_group_quantiles
 
 LABEL_ORDER = ("overvalued", "fairly_valued", "undervalued")
 
@@ -139,14 +140,10 @@ def peer_comparison(labelled: DataFrame, keys=("boro", "bldg_class")) -> DataFra
     keyed = peers
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
-    stats = keyed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("peer_size"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    )
-    stats = stats.select(
-        *keys, "peer_size", F.col("q")[1].alias("peer_median"), F.col("q")[0].alias("peer_p25"), F.col("q")[2].alias("peer_p75")
-    )
-    joined = keyed.join(stats, list(keys), "inner").where(F.col("peer_median") > 0)
+    # Each row gets its group's size and quartiles through the (group, partition) runs: no hot-key join.
+    joined = with_group_quantiles(
+        keyed.select("bbl", *keys, "v"), list(keys), "v", [0.25, 0.5, 0.75], ["peer_p25", "peer_median", "peer_p75"]
+    ).withColumnRenamed("n", "peer_size").where(F.col("peer_median") > 0)
     spread = (F.col("peer_p75") - F.col("peer_p25")) / 1.35
     return joined.select(
         "bbl",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import cap, clip, min1, z
+from peerval.operators.quantiles import group_medians
 
 
 def qualifying(sales: DataFrame, min_price: float = config.MARKET_PRICE_FLOOR, cutoff: int = config.SALE_CUTOFF_YEAR) -> DataFrame:
@@ -30,11 +31,13 @@ def sale_aggregates(sales: DataFrame, min_price: float = config.MARKET_PRICE_FLO
     agg = q.groupBy("bbl").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.max("sale_price").alias("max_sale_price"),
-        F.percentile("sale_price", 0.5).alias("median_sale_price"),
         F.max_by(F.struct(F.col("sale_price"), F.col("sale_year")), order).alias("last"),
         F.regr_slope(F.col("sale_price"), year).alias("slope"),
         F.count_distinct("sale_year").alias("years"),
     )
+    # A lot's median comes from the distributed sort, so a lot with very many sales is not one task's work.
+    medians = group_medians(q.select("bbl", "sale_price"), ["bbl"], "sale_price", "median_sale_price")
+    agg = agg.join(medians, agg["bbl"].eqNullSafe(medians["bbl"]), "left").select(agg["*"], "median_sale_price")
     return agg.select(
         "bbl",
         F.col("n_sales").cast("bigint"),
@@ -98,10 +101,13 @@ def sale_to_assessment_ratio(sales: DataFrame, roll: DataFrame, base_year: int =
         "bbl", "boro", "bldg_class", "finmkttot"
     )
     pairs = qualifying(sales).select("bbl", "sale_year", "sale_price").join(base, "bbl", "inner")
-    return pairs.groupBy("boro", "bldg_class", "sale_year").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.percentile(F.col("sale_price") / F.col("finmkttot"), 0.5).alias("median_ratio"),
-    ).select("boro", "bldg_class", F.col("sale_year").cast("int"), "pairs", "median_ratio")
+    keys = ["boro", "bldg_class", "sale_year"]
+    ratios = pairs.select(*keys, (F.col("sale_price") / F.col("finmkttot")).alias("ratio"))
+    counts = ratios.groupBy(*keys).agg(F.count(F.lit(1)).alias("pairs"))
+    medians = group_medians(ratios, keys, "ratio", "median_ratio")
+    return counts.join(medians, [counts[k].eqNullSafe(medians[k]) for k in keys], "left").select(
+        *[counts[k] for k in keys[:2]], counts["sale_year"].cast("int").alias("sale_year"), "pairs", "median_ratio"
+    )
 
 
 def approx_distinct_sold_lots(sales: DataFrame, rsd: float = 0.01) -> DataFrame:

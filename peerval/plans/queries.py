@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.operators import binning, peers, reports
+from peerval.operators import binning, peers, quantiles, reports
 from peerval.plans import pipeline, stages
 from peerval.sources import roll as roll_source
 
@@ -132,13 +132,15 @@ def peer_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     )
     groups = res.groupBy("peer_level", group_key.alias("g")).agg(F.first("peer_size").alias("size"), F.count(F.lit(1)).alias("n"))
+    medians = quantiles.group_medians(groups.select("peer_level", F.col("size").cast("double").alias("size")), ["peer_level"], "size", "median_size")
     return groups.groupBy("peer_level").agg(
         F.count(F.lit(1)).alias("groups"),
         F.min("size").cast("bigint").alias("min_size"),
-        F.median("size").cast("double").alias("median_size"),
         F.max("size").cast("bigint").alias("max_size"),
         F.sum("n").cast("bigint").alias("rows"),
-    ).select(F.col("peer_level").cast("int"), "groups", "min_size", "median_size", "max_size", "rows")
+    ).join(medians, "peer_level", "left").select(
+        F.col("peer_level").cast("int"), "groups", "min_size", "median_size", "max_size", "rows"
+    )
 
 
 # ── Reports over the labelled panel ────────────────────────────────────────────
@@ -277,14 +279,13 @@ def label_vs_sale_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     from peerval.operators import sales_stats
 
     f = sales_stats.sale_features(pipeline.known(spark, tables_dir), pipeline.sale_aggregates(spark, tables_dir))
-    return (
-        f.where(F.col("has_recent_sale") == 1)
-        .groupBy("target_2026")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.percentile("sale_to_assess_ratio", 0.5).alias("median_sale_to_assess"),
-            F.avg("sale_to_assess_ratio").alias("mean_sale_to_assess"),
-        )
+    sold = f.where(F.col("has_recent_sale") == 1).select("target_2026", "sale_to_assess_ratio")
+    medians = quantiles.group_medians(sold, ["target_2026"], "sale_to_assess_ratio", "median_sale_to_assess")
+    per = sold.groupBy("target_2026").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("sale_to_assess_ratio").alias("mean_sale_to_assess")
+    )
+    return per.join(medians, per["target_2026"].eqNullSafe(medians["target_2026"]), "left").select(
+        per["target_2026"], "rows", "median_sale_to_assess", "mean_sale_to_assess"
     )
 
 
@@ -441,11 +442,12 @@ def borough_assessment_growth(spark: SparkSession, tables_dir: str) -> DataFrame
             )
         ),
     )
-    return long.groupBy("boro_name", "fy").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile("a", 0.5).alias("median_assess_yoy"),
-        F.percentile("m", 0.5).alias("median_mkt_yoy"),
-    ).select("boro_name", F.col("fy").cast("int"), "rows", "median_assess_yoy", "median_mkt_yoy")
+    keys = ["boro_name", "fy"]
+    per = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    for c, name in (("a", "median_assess_yoy"), ("m", "median_mkt_yoy")):
+        med = quantiles.group_medians(long, keys, c, name)
+        per = per.join(med, [per[k].eqNullSafe(med[k]) for k in keys], "left").select(per["*"], med[name])
+    return per.select("boro_name", F.col("fy").cast("int"), "rows", "median_assess_yoy", "median_mkt_yoy")
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
