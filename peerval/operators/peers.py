@@ -10,8 +10,9 @@ Per level, the unresolved rows with all keys present get their group's size
 and exact median from ``quantiles.with_group_quantiles``: one range
 partitioning on (keys, v), a small per-(group, partition) run table, and a
 join back through that run table. A group of any size is spread over as many
-tasks as its rows need, and each level's rows are checkpointed, which cuts
-the lineage of the next level. Rows of groups under ``min_size`` and rows
+tasks as its rows need. Each level's sized rows are written once to the
+shared work area, which cuts the lineage: the next level and the final union
+read them back. Rows of groups under ``min_size`` and rows
 with a NULL key at this level go on to the next level; no anti join is needed.
 
 A NULL grouping key joins no group (equi-joins never match NULL), as in the
@@ -30,12 +31,24 @@ from pyspark.sql import functions as F
 from peerval import config
 from peerval.functions.expr import label_of
 from peerval.operators.quantiles import with_group_quantiles
+from peerval.plans.stages import fresh_dir
 
 
 def usable_levels(columns: list[str], levels=config.PEER_LEVELS) -> list[list[str]]:
     return [[k for k in level if k in columns] for level in levels]
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once to a fresh folder of the shared work area and read back.
+
+    A level's rows feed both its labelled part and the next level; reading
+    them back means neither recomputes the level's group statistics.
+    """
+    path = fresh_dir(df.sparkSession, "peer-level")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def has_keys(keys: list[str]):
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
 
@@ -59,7 +72,7 @@ def classify_peers(
     for level, keys in enumerate(level_keys):
         keys = [*prefix, *keys]
         sized = with_group_quantiles(pending.where(has_keys(keys)), keys, value, [0.5], ["peer_median"])
-        sized = sized.withColumnRenamed("n", "peer_size")
+        sized = written(sized.withColumnRenamed("n", "peer_size"))
         hit = sized.where(F.col("peer_size") >= min_size)
         parts.append(
             hit.withColumn("status", label_of(F.col(value), F.col("peer_median"), threshold)).withColumn(

@@ -16,9 +16,10 @@ Here the quantiles come from a distributed sort instead:
    ``(hi - pos) * v[lo] + (pos - lo) * v[hi]``, or ``v[lo]`` when the two
    values are equal, the same rule as Spark's ``percentile``.
 
-The numbered rows are checkpointed to the session's checkpoint folder, so the
-run table and the rows it is joined back to are the same rows even if an
-executor is lost and work is recomputed.
+The numbered rows are written once as Parquet to a fresh folder of the shared
+work area (the session's ``spark.checkpoint.dir``), so the run table and the
+rows it is joined back to are the same rows even if an executor is lost and
+work is recomputed, and later reads take only the columns they use.
 
 Joining results back to rows goes through the run table, keyed by (keys,
 partition): a hot group's rows meet many small join keys, not one.
@@ -31,34 +32,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerval.plans.stages import fresh_dir
+
 PART = "_qpart"
 ROW = "_qrow"
 KEY = "_qkey"
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    """Use the cluster's checkpoint folder; name one under the warehouse only where none is set."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or (
-            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/peerval/checkpoints"
-        )
-        sc.setCheckpointDir(root)
-
-
 def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     """``df`` with its group keys packed in one struct column (NULL fields compare equal in joins)."""
     return df.withColumn(KEY, F.struct(*keys) if keys else F.struct(F.lit(0).alias("all")))
 
 
-def numbered(df: DataFrame, value: str) -> DataFrame:
-    """Rows with a non-NULL value in (group, value) order, each with its partition and row number."""
+def numbered(df: DataFrame, value: str | None = None, order: list[str] | None = None) -> DataFrame:
+    """Rows in (group, order) order, each with its partition and row number.
+
+    With ``value``, rows whose value is NULL are left out and the order is the
+    value; otherwise all rows are kept and ordered by ``order`` (NULLs first).
+    """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.where(F.col(value).isNotNull()).repartitionByRange(parts, KEY, value).sortWithinPartitions(KEY, value)
+    by = [value] if value is not None else list(order or [])
+    kept = df.where(F.col(value).isNotNull()) if value is not None else df
+    ordered = kept.repartitionByRange(parts, KEY, *by).sortWithinPartitions(KEY, *by)
     rows = ordered.withColumns({PART: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
-    _ensure_checkpoint_dir(df)
-    return rows.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "numbered")
+    rows.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def runs_of(rows: DataFrame) -> DataFrame:
@@ -72,37 +71,39 @@ def runs_of(rows: DataFrame) -> DataFrame:
 
 
 def _targets(runs: DataFrame, probs: list[float]) -> DataFrame:
-    """Row numbers of the ranks each quantile interpolates between, with their weights."""
+    """Row numbers of the ranks each quantile interpolates between, with their weights and the group size."""
     picks = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        same = lo == hi
         picks.append(F.struct(F.lit(i).alias("qi"), F.lit(0).alias("side"), lo.alias("rank"), (hi - pos).alias("w")))
         picks.append(F.struct(F.lit(i).alias("qi"), F.lit(1).alias("side"), hi.alias("rank"), (pos - lo).alias("w")))
-    wanted = runs.select(KEY, "_cnt", "_first", "_offset", F.inline(F.array(*picks)))
+    wanted = runs.select(KEY, "n", "_cnt", "_first", "_offset", F.inline(F.array(*picks)))
     inside = (F.col("rank") >= F.col("_offset")) & (F.col("rank") < F.col("_offset") + F.col("_cnt"))
     return wanted.where(inside).select(
-        KEY, (F.col("_first") + F.col("rank") - F.col("_offset")).alias(ROW), "qi", "side", "w"
+        KEY, "n", (F.col("_first") + F.col("rank") - F.col("_offset")).alias(ROW), "qi", "side", "w"
     )
 
 
 def quantiles_from(rows: DataFrame, runs: DataFrame, value: str, probs: list[float], names: list[str]) -> DataFrame:
-    """One row per group key: n and one column per probability."""
+    """One row per group key: n and one column per probability (one aggregation over the picked rows)."""
     picked = rows.select(ROW, value).join(_targets(runs, probs), ROW, "inner")
-    side = F.col("side")
-    per_q = picked.groupBy(KEY, "qi").agg(
-        F.max(F.when(side == 0, F.col(value))).alias("lo"),
-        F.max(F.when(side == 0, F.col("w"))).alias("w_lo"),
-        F.max(F.when(side == 1, F.col(value))).alias("hi"),
-        F.max(F.when(side == 1, F.col("w"))).alias("w_hi"),
-    )
-    # As Spark's percentile: a whole position, or equal neighbours, give the value itself.
-    q = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.col("w_lo") * F.col("lo") + F.col("w_hi") * F.col("hi"))
-    per_q = per_q.select(KEY, "qi", q.cast("double").alias("q"))
-    wide = per_q.groupBy(KEY).agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
-    sizes = runs.groupBy(KEY).agg(F.first("n").alias("n"))
-    return sizes.join(wide, KEY, "left")
+
+    def pick(i: int, side: int, c: str):
+        return F.max(F.when((F.col("qi") == i) & (F.col("side") == side), F.col(c)))
+
+    aggs = [F.max("n").alias("n")]
+    for i in range(len(probs)):
+        aggs += [pick(i, 0, value).alias(f"_lo{i}"), pick(i, 0, "w").alias(f"_wlo{i}"),
+                 pick(i, 1, value).alias(f"_hi{i}"), pick(i, 1, "w").alias(f"_whi{i}")]
+    wide = picked.groupBy(KEY).agg(*aggs)
+    out = []
+    for i, nm in enumerate(names):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        # As Spark's percentile: a whole position, or equal neighbours, give the value itself.
+        q = F.when(lo == hi, lo).otherwise(F.col(f"_wlo{i}") * lo + F.col(f"_whi{i}") * hi)
+        out.append(q.cast("double").alias(nm))
+    return wide.select(KEY, "n", *out)
 
 
 def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
@@ -133,3 +134,18 @@ def with_group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list
     stats = quantiles_from(rows, runs, value, probs, names).drop("n")
     run_stats = runs.select(KEY, PART, "n").join(stats, KEY, "left")
     return rows.join(run_stats, [KEY, PART], "inner").drop(KEY, PART, ROW)
+
+
+def with_group_row_number(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    """Each row with ``name``: its 1-based position within its group of ``keys`` in ``order`` (NULLs first).
+
+    The same numbers as ``row_number()`` over a window partitioned by the keys,
+    but a group is spread over as many tasks as its rows need: the position is
+    the run's offset within the group plus the row's place in its run.
+    """
+    rows = numbered(_keyed(df, keys), order=order)
+    runs = runs_of(rows).select(KEY, PART, "_first", "_offset")
+    position = F.col("_offset") + F.col(ROW) - F.col("_first") + 1
+    return rows.join(runs, [KEY, PART], "inner").withColumn(name, position.cast("int")).drop(
+        KEY, PART, ROW, "_first", "_offset"
+    )

@@ -132,3 +132,24 @@ def approx_distinct_sold_lots(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
         "rows",
         F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("approx_lots"),
     )
+
+
+def _sale_aggregates_sql() -> str:
+    from peerval.sources.sales import CLEAN_SALES_SQL
+
+    return f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+q AS (SELECT * FROM clean WHERE sale_price >= {config.MARKET_PRICE_FLOOR} AND sale_year <= {config.SALE_CUTOFF_YEAR}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bbl ORDER BY sale_year DESC, sale_date DESC NULLS LAST, sale_price DESC) AS r
+  FROM q
+)
+SELECT bbl, count(*) AS n_sales, max(sale_price) AS max_sale_price, median(sale_price) AS median_sale_price,
+       max(CASE WHEN r = 1 THEN sale_price END) AS last_sale_price,
+       CAST(max(CASE WHEN r = 1 THEN sale_year END) AS INTEGER) AS last_sale_year
+FROM ranked GROUP BY bbl
+"""
+
+
+# Reference SQL (DuckDB, over the sale_rows table) of the per-lot sale aggregates, from the stated rules.
+SALE_AGGREGATES_SQL = _sale_aggregates_sql()

@@ -1,16 +1,20 @@
 """Reference SQL of the jobs, for DuckDB over the same input tables.
 
-Each ``sql/<job>.sql`` file states what one job returns, written
-independently of the Spark code; the tests run it in DuckDB (with the input
-tables registered as views under their names) and compare the rows.
+Each statement states what one job returns, written from the job's rules
+independently of its Spark code, and lives beside that code as a named
+constant. The tests run it in DuckDB (with the input tables registered as
+views under their names) and compare the rows with the job's.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
-
 
 def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    from peerval.operators import sales_stats
+    from peerval.sources import sales
+
+    return {
+        "sales_ingest": sales.CLEAN_SALES_SQL,
+        "workbook_inventory": sales.WORKBOOK_INVENTORY_SQL,
+        "sale_aggregates": sales_stats.SALE_AGGREGATES_SQL,
+    }

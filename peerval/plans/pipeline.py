@@ -10,11 +10,11 @@ see ``stages``). All of them are whole-table Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.operators import binning, panel, peers
+from peerval.operators import binning, panel, peers, quantiles
 from peerval.plans import stages
 from peerval.sources import roll as roll_source
 
@@ -54,10 +54,10 @@ def with_row_seq(df: DataFrame) -> DataFrame:
 
     The base year can hold several distinct rows of one lot; (bbl, seq) names
     each row deterministically, independent of input order and partitioning.
-    The window is partitioned by lot key only, so its groups are tiny.
+    The numbering comes from a range-partitioned sort with per-run offsets, so
+    even a lot with very many rows is not one task's work.
     """
-    w = Window.partitionBy("bbl").orderBy(*[F.col(c).asc_nulls_first() for c in df.columns if c != "bbl"])
-    return df.withColumn("seq", F.row_number().over(w))
+    return quantiles.with_group_row_number(df, ["bbl"], [c for c in df.columns if c != "bbl"], "seq")
 
 
 def binned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,14 +122,16 @@ def clean_roll(lines: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 def distinct_roll(clean: DataFrame) -> DataFrame:
-    """Distinct rows per fiscal year, range-partitioned by (fiscal_year, bbl).
-
-    The range partitioning both removes repeats (it clusters equal rows) and
-    lays the output out sorted by lot key within each year, so later joins and
-    lot lookups read few files; it needs one shuffle and no hot partition,
-    because a year is split across many ranges of lots.
+    """Distinct rows, sorted by (fiscal_year, bbl) within each partition.
+
+    Repeats are removed by one hash aggregation over all columns: partial
+    aggregation drops repeats within each input split before the shuffle, and
+    the shuffle hashes whole rows, so no year or lot makes a hot partition.
+    (A range partitioning would need a sampling pass that decodes and parses
+    every line a second time.) The local sort keeps each written file in lot
+    order, so Parquet row-group statistics let lot lookups skip most of it.
     """
-    return clean.repartitionByRange("fiscal_year", "bbl").dropDuplicates()
+    return clean.dropDuplicates().sortWithinPartitions("fiscal_year", "bbl")
 
 
 def roll_rejects(lines: DataFrame, layout: DataFrame) -> DataFrame:

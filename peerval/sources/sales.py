@@ -156,3 +156,109 @@ def workbook_inventory(rows: DataFrame) -> DataFrame:
 def sales_schema() -> str:
     cols = [f"{name} {kind}" for _, name, kind in config.SALE_COLUMNS]
     return ", ".join([*cols, "source_file string", "sale_year int", "bbl string"])
+
+
+# Reference SQL (DuckDB, over the sale_rows table) of the clean sales and of the workbook
+# inventory, written from the ingest rules alone; the tests compare the jobs with it.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_HEADERS_SQL = f"""
+books AS (
+  SELECT * FROM sale_rows
+  WHERE sheet_no = 0 AND source_file LIKE '20%' AND (source_file LIKE '%.xlsx' OR source_file LIKE '%.xls')
+),
+found AS (
+  SELECT source_file,
+         coalesce(min(row_no) FILTER (WHERE row_no < 10
+                  AND strpos(upper(array_to_string(cells, ' ')), 'BOROUGH') > 0
+                  AND strpos(upper(array_to_string(cells, ' ')), 'BLOCK') > 0), 4) AS header_row
+  FROM books GROUP BY source_file
+),
+headers AS (
+  SELECT f.source_file, f.header_row,
+         list_transform(coalesce(b.cells, []), lambda x: regexp_replace(
+             upper(regexp_replace(regexp_replace(x, '[\\r\\n]', ' ', 'g'), '^{_WS}+|{_WS}+$', '', 'g')),
+             '{_WS}+', ' ', 'g')) AS names
+  FROM found f LEFT JOIN books b ON b.source_file = f.source_file AND b.row_no = f.header_row
+)"""
+
+CLEAN_SALES_SQL = f"""
+WITH {_HEADERS_SQL},
+cells AS (
+  SELECT d.source_file, d.cells, h.names FROM books d JOIN headers h USING (source_file)
+  WHERE d.row_no > h.header_row
+),
+raw AS (
+  SELECT source_file,
+""" + ",\n".join(
+    f"    CASE WHEN coalesce(list_position(names, '{h}'), 0) > 0 THEN cells[list_position(names, '{h}')] END AS \"{h}\""
+    for h, _, _ in config.SALE_COLUMNS
+) + f"""
+  FROM cells
+),
+trimmed AS (
+  SELECT *, """ + ",\n    ".join(
+    f"regexp_replace(\"{h}\", '^{_WS}+|{_WS}+$', '', 'g') AS \"t_{h}\"" for h, _, _ in config.SALE_COLUMNS
+) + f"""
+  FROM raw
+  WHERE "BOROUGH" IS NOT NULL AND "BLOCK" IS NOT NULL AND "LOT" IS NOT NULL AND "SALE PRICE" IS NOT NULL
+),
+numbers AS (
+  SELECT *, """ + ",\n    ".join(
+    f"CASE WHEN regexp_matches(\"t_{h}\", '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+    f"THEN TRY_CAST(\"t_{h}\" AS DOUBLE) END AS \"d_{h}\""
+    for h, _, _ in config.SALE_COLUMNS
+) + f"""
+  FROM trimmed
+),
+parsed AS (
+  SELECT
+""" + ",\n".join(
+    (
+        f"    CASE WHEN regexp_matches(\"t_{h}\", '^[+-]?[0-9]+$') OR \"d_{h}\" = floor(\"d_{h}\") "
+        f"THEN TRY_CAST(\"d_{h}\" AS BIGINT) END AS {n}"
+    )
+    if n in ("borough", "block", "lot")
+    else f"    coalesce(\"t_{h}\", '') AS {n}"
+    if n == "apartment_number"
+    else (
+        f"    coalesce(CASE WHEN regexp_matches(\"t_{h}\", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+        f"THEN CAST(CAST(TRY_STRPTIME(\"t_{h}\", '%Y-%m-%d') AS DATE) AS TIMESTAMP) END, "
+        f"CASE WHEN \"d_{h}\" >= 0 AND \"d_{h}\" <= 2958465 THEN CAST(DATE '1899-12-30' + CAST(floor(\"d_{h}\") AS INTEGER) AS TIMESTAMP) "
+        f"+ to_seconds(CAST(round((\"d_{h}\" - floor(\"d_{h}\")) * 86400) AS BIGINT)) END) AS {n}"
+    )
+    if n == "sale_date"
+    else f"    \"d_{h}\" AS {n}"
+    if k == "double"
+    else f"    \"{h}\" AS {n}"
+    for h, n, k in config.SALE_COLUMNS
+) + """,
+    source_file,
+    TRY_CAST(substr(source_file, 1, 4) AS INTEGER) AS sale_year
+  FROM numbers
+)
+SELECT DISTINCT *, format('{:d}{:05d}{:04d}', borough, block, lot) AS bbl
+FROM parsed
+WHERE sale_price > 10000 AND borough IS NOT NULL AND block IS NOT NULL AND lot IS NOT NULL
+"""
+
+WORKBOOK_INVENTORY_SQL = f"""
+WITH {_HEADERS_SQL},
+files AS (SELECT DISTINCT source_file FROM sale_rows),
+data AS (
+  SELECT r.source_file, count(*) AS data_rows
+  FROM sale_rows r JOIN headers h USING (source_file)
+  WHERE r.sheet_no = 0 AND r.row_no > h.header_row
+  GROUP BY r.source_file
+),
+wanted AS (SELECT [""" + ", ".join(f"'{h}'" for h, _, _ in config.SALE_COLUMNS) + """] AS w)
+SELECT f.source_file,
+       (f.source_file LIKE '20%' AND (f.source_file LIKE '%.xlsx' OR f.source_file LIKE '%.xls')) AS is_book,
+       CAST(h.header_row AS INTEGER) AS header_row,
+       CASE WHEN h.source_file IS NOT NULL THEN coalesce(d.data_rows, 0) END AS data_rows,
+       CASE WHEN h.source_file IS NOT NULL
+            THEN list_sort(list_filter((SELECT w FROM wanted), lambda x: NOT list_contains(h.names, x))) END AS missing_columns
+FROM files f
+LEFT JOIN headers h USING (source_file)
+LEFT JOIN data d USING (source_file)
+"""

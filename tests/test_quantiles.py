@@ -57,3 +57,15 @@ def test_with_group_quantiles_keeps_every_valued_row(spark):
     ref = df.groupBy("g").agg(F.count("v").alias("n_ref"), F.percentile("v", 0.5).alias("med_ref"))
     joined = out.join(ref, out["g"].eqNullSafe(ref["g"]))
     assert joined.where((F.col("n") != F.col("n_ref")) | (F.col("med") != F.col("med_ref"))).count() == 0
+
+
+def test_group_row_number_equals_window_row_number(spark):
+    from pyspark.sql import Window
+
+    df = skewed(spark).withColumn("w", (F.col("id") * 7919) % 101)
+    mine = quantiles.with_group_row_number(df, ["g"], ["v", "w", "id"], "pos")
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "w", "id")
+    ref = df.withColumn("pos_ref", F.row_number().over(w))
+    assert mine.count() == df.count()
+    joined = mine.join(ref.select("id", "pos_ref"), "id")
+    assert joined.where(F.col("pos") != F.col("pos_ref")).count() == 0
