@@ -1,10 +1,12 @@
 """Peer-group bins: decade of construction, residential-size quintiles, market-value ventiles.
 
-Quantile edges are computed once over the eligible rows with exact,
-linearly interpolated quantiles from a distributed sort
-(``quantiles.group_quantiles`` with no keys, so no task holds the whole
-column), repeated edges are dropped, and the few edges are brought to the
-driver as literals, so assigning a bin is a plain projection with no join.
+NULLs of a binned column are filled with its median, then quantile edges are
+computed over the eligible rows with exact, linearly interpolated quantiles
+from a distributed sort (``quantiles.group_quantiles``, so no task holds a
+whole column). Both columns share one sort for the medians and one for the
+edges (stacked as (column, value) rows). Repeated edges are dropped, and the
+few edges are brought to the driver as literals, so assigning a bin is a
+plain projection with no join.
 """
 
 from __future__ import annotations
@@ -30,15 +32,6 @@ def dedupe_sorted(edges: list[float]) -> list[float]:
     return out
 
 
-def filled(df: DataFrame, c: str) -> tuple[Column, float | None]:
-    """Column with NULL replaced by the median of its non-NULL values, and that median."""
-    row = group_quantiles(df.select(c), [], c, [0.5], ["m"]).first()
-    if row is None or row["m"] is None:
-        return F.col(c), None
-    median = row["m"]
-    return F.coalesce(F.col(c), F.lit(float(median))), float(median)
-
-
 def quantile_edges(df: DataFrame, x: Column, q: int, approx_accuracy: int | None = None) -> list[float]:
     """Distinct quantile edges at 0, 1/q, ..., 1 of x (exact and interpolated unless approximate)."""
     probs = [i / q for i in range(q + 1)]
@@ -77,6 +70,19 @@ def bin_label(x: Column, edges: list[float], labels: list[str]) -> Column:
     return F.element_at(F.array(*[F.lit(l) for l in labels[: max(len(edges) - 1, 1)]]), idx + 1)
 
 
+def column_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns from one distributed sort: the columns are stacked as
+    (column, value) rows and grouped by column name. Columns without values are absent."""
+    if not columns:
+        return {}
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("column"), c.cast("double").alias("value")) for n, c in columns.items()]))
+    )
+    names = [f"q{i}" for i in range(len(probs))]
+    rows = group_quantiles(stacked, ["column"], "value", probs, names).collect()
+    return {r["column"]: [r[nm] for nm in names] for r in rows}
+
+
 def bin_plan(
     eligible: DataFrame,
     resarea_col: str = "residential_area_gross",
@@ -85,18 +91,30 @@ def bin_plan(
     approx_accuracy: int | None = None,
 ) -> dict:
     """Edges and filled columns of both quantile bins over the eligible rows."""
+    specs = [
+        (name, c, labels)
+        for name, c, labels in (
+            ("resarea_bin", resarea_col, list(config.RESAREA_LABELS)),
+            ("mktval_bin", mktval_col, [f"q{i + 1}" for i in range(mkt_q)]),
+        )
+        if c in eligible.columns
+    ]
+    # The NULL-filling medians of all columns come from one sort, and so do all exact edges.
+    medians = column_quantiles(eligible, {c: F.col(c) for _, c, _ in specs}, [0.5])
+    xs = {c: F.coalesce(F.col(c), F.lit(float(medians[c][0]))) if c in medians else F.col(c) for _, c, _ in specs}
+    exact = [(name, c, labels) for name, c, labels in specs if not (approx_accuracy is not None and name == "mktval_bin")]
+    probs = sorted({i / len(labels) for _, _, labels in exact for i in range(len(labels) + 1)})
+    edge_values = column_quantiles(eligible, {c: xs[c] for _, c, _ in exact}, probs)
     plan = {}
-    for name, c, labels in (
-        ("resarea_bin", resarea_col, list(config.RESAREA_LABELS)),
-        ("mktval_bin", mktval_col, [f"q{i + 1}" for i in range(mkt_q)]),
-    ):
-        if c not in eligible.columns:
-            continue
-        x, _ = filled(eligible, c)
+    for name, c, labels in specs:
         q = len(labels)
-        acc = approx_accuracy if name == "mktval_bin" else None
-        edges = quantile_edges(eligible, x, q, acc)
-        plan[name] = {"x": x, "edges": edges, "labels": labels, "source": c}
+        if (name, c, labels) in exact:
+            values = edge_values.get(c)
+            at = dict(zip(probs, values)) if values else {}
+            edges = dedupe_sorted([float(at[i / q]) for i in range(q + 1)]) if at else []
+        else:
+            edges = quantile_edges(eligible, xs[c], q, approx_accuracy)
+        plan[name] = {"x": xs[c], "edges": edges, "labels": labels, "source": c}
     return plan
 
 

@@ -9,12 +9,12 @@ combined map-side before it reaches its reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import cap, clip, min1, z
-from peerval.operators.quantiles import group_medians
+from peerval.operators.quantiles import group_medians, group_quantiles, with_group_quantiles
 
 
 def qualifying(sales: DataFrame, min_price: float = config.MARKET_PRICE_FLOOR, cutoff: int = config.SALE_CUTOFF_YEAR) -> DataFrame:
@@ -110,6 +110,59 @@ def sale_to_assessment_ratio(sales: DataFrame, roll: DataFrame, base_year: int =
     )
 
 
+def sale_price_index(sales: DataFrame, min_price: float = config.MARKET_PRICE_FLOOR, cutoff: int = config.SALE_CUTOFF_YEAR) -> DataFrame:
+    """Per borough, building class at sale and sales year: qualifying sales with floor area, their exact median
+    price per square foot, and that median as a percentage of the same class's median in its first sales year."""
+    keys = ["borough", "building_class_at_time_of_sale", "sale_year"]
+    priced = qualifying(sales, min_price, cutoff).where(F.col("gross_square_feet") > 0).select(
+        *keys, (F.col("sale_price") / F.col("gross_square_feet")).alias("price_per_sqft")
+    )
+    medians = group_quantiles(priced, keys, "price_per_sqft", [0.5], ["median_price_per_sqft"])
+    # One row per (borough, class, year): the window over a class's years is over an aggregated table.
+    first = Window.partitionBy("borough", "building_class_at_time_of_sale").orderBy("sale_year")
+    base = F.first("median_price_per_sqft").over(first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return medians.select(
+        "borough",
+        "building_class_at_time_of_sale",
+        F.col("sale_year").cast("int").alias("sale_year"),
+        F.col("n").alias("sales"),
+        "median_price_per_sqft",
+        F.when(base > 0, F.lit(100.0) * F.col("median_price_per_sqft") / base).alias("index_vs_first_year"),
+    )
+
+
+def assessment_equity(known: DataFrame, aggs: DataFrame) -> DataFrame:
+    """Sales ratio study per borough: market value over last qualifying sale price of each sold lot.
+
+    Measures: lots, median ratio, coefficient of dispersion (mean absolute
+    deviation from the median, as a percentage of the median) and
+    price-related differential (mean ratio over the value-weighted ratio;
+    above 1 means cheaper lots are assessed higher relative to their price).
+    """
+    sold = known.where(F.col("finmkttot") > 0).select("bbl", "boro", "finmkttot").join(
+        aggs.where(F.col("last_sale_price") > 0).select("bbl", "last_sale_price"), "bbl", "inner"
+    )
+    ratios = sold.withColumn("ratio", F.col("finmkttot") / F.col("last_sale_price"))
+    # Each lot meets its borough's median through the (borough, partition) runs: no one-task borough.
+    with_median = with_group_quantiles(ratios, ["boro"], "ratio", [0.5], ["median_ratio"])
+    per = with_median.groupBy("boro").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.first("median_ratio").alias("median_ratio"),
+        F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))).alias("_mad"),
+        F.avg("ratio").alias("mean_ratio"),
+        (F.sum("finmkttot") / F.sum("last_sale_price")).alias("weighted_ratio"),
+    )
+    return per.select(
+        "boro",
+        "lots",
+        "median_ratio",
+        F.when(F.col("median_ratio") > 0, F.lit(100.0) * F.col("_mad") / F.col("median_ratio")).alias("cod"),
+        "mean_ratio",
+        "weighted_ratio",
+        F.when(F.col("weighted_ratio") > 0, F.col("mean_ratio") / F.col("weighted_ratio")).alias("prd"),
+    )
+
+
 def approx_distinct_sold_lots(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per borough and sales year: qualifying rows and an HyperLogLog++ estimate of distinct lots.
 

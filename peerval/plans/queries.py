@@ -267,6 +267,20 @@ def sale_to_assessment_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_stats.sale_to_assessment_ratio(pipeline.sales(spark, tables_dir), pipeline.roll(spark, tables_dir))
 
 
+def sale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly exact median sale price per square foot per borough and building class, indexed to the first year."""
+    from peerval.operators import sales_stats
+
+    return sales_stats.sale_price_index(pipeline.sales(spark, tables_dir))
+
+
+def assessment_equity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales ratio study per borough: median market-value-to-sale-price ratio, its dispersion and regressivity."""
+    from peerval.operators import sales_stats
+
+    return sales_stats.assessment_equity(pipeline.known(spark, tables_dir), pipeline.sale_aggregates(spark, tables_dir))
+
+
 def approx_distinct_sold_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct lots sold per borough and sales year."""
     from peerval.operators import sales_stats

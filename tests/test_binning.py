@@ -34,3 +34,21 @@ def test_approximate_edges_within_rank_bound(spark):
     assert approx[0] == exact[0] and approx[-1] == exact[-1]
     for a, e in zip(approx[1:-1], exact[1:-1]):
         assert abs(a - e) <= 0.005 * 10000
+
+
+def test_bin_plan_edges_equal_percentile_of_median_filled_columns(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up rows: repeated values and NULLs in both binned columns.
+    rows = [
+        (None if rnd.random() < 0.1 else float(rnd.randint(0, 40) * 100), None if rnd.random() < 0.05 else rnd.lognormvariate(12, 1))
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame(rows, "residential_area_gross double, finmkttot_fy2025 double")
+    plan = binning.bin_plan(df)
+    for name, c, q in (("resarea_bin", "residential_area_gross", 5), ("mktval_bin", "finmkttot_fy2025", 20)):
+        median = df.agg(F.percentile(c, 0.5)).first()[0]
+        x = F.coalesce(F.col(c), F.lit(median))
+        ref = df.agg(F.percentile(x, F.array(*[F.lit(i / q) for i in range(q + 1)]))).first()[0]
+        assert plan[name]["edges"] == binning.dedupe_sorted([float(e) for e in ref])

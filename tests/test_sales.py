@@ -82,3 +82,56 @@ def test_unsold_lot_features(spark):
     r = sales_stats.sale_features(known, aggs).first()
     assert r["years_since_sale"] == 26 and r["has_recent_sale"] == 0 and r["last_sale_price"] == 0.0
     assert F is not None
+
+
+def test_sale_price_index_against_plain_python(spark):
+    from statistics import median
+
+    from peerval.operators import sales_stats
+
+    # Made-up sales: two classes over three years, one zero-area row, one sale under the market floor.
+    rows = [
+        (1, "A1", 2019, 600000.0, 1000.0), (1, "A1", 2019, 900000.0, 1500.0), (1, "A1", 2019, 700000.0, 1000.0),
+        (1, "A1", 2020, 800000.0, 1000.0), (1, "A1", 2020, 820000.0, 0.0), (1, "A1", 2021, 40000.0, 100.0),
+        (1, "A1", 2021, 990000.0, 1100.0), (2, "B2", 2020, 300000.0, 600.0), (2, "B2", 2021, 330000.0, 600.0),
+        (2, None, 2021, 500000.0, 500.0),
+    ]
+    df = spark.createDataFrame(rows, "borough long, building_class_at_time_of_sale string, sale_year int, sale_price double, gross_square_feet double")
+    got = {(r["borough"], r["building_class_at_time_of_sale"], r["sale_year"]): r for r in sales_stats.sale_price_index(df).collect()}
+    groups = {}
+    for b, c, y, p, a in rows:
+        if p >= 50000 and y <= 2025 and a > 0:
+            groups.setdefault((b, c, y), []).append(p / a)
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        assert got[k]["sales"] == len(v)
+        assert got[k]["median_price_per_sqft"] == pytest.approx(median(v))
+        first = min(y for (b, c, y) in groups if (b, c) == k[:2])
+        assert got[k]["index_vs_first_year"] == pytest.approx(100 * median(v) / median(groups[(k[0], k[1], first)]))
+
+
+def test_assessment_equity_against_plain_python(spark):
+    from statistics import mean, median
+
+    from peerval.operators import sales_stats
+
+    # Made-up lots: market values and last sale prices in two boroughs, one unsold lot, one zero value.
+    known = spark.createDataFrame(
+        [("1", 1, 100.0), ("2", 1, 220.0), ("3", 1, 90.0), ("4", 1, 400.0), ("5", 2, 50.0), ("6", 2, 0.0), ("7", 2, 75.0)],
+        "bbl string, boro long, finmkttot double",
+    )
+    aggs = spark.createDataFrame(
+        [("1", 200.0), ("2", 200.0), ("3", 100.0), ("4", 1000.0), ("5", 100.0), ("6", 100.0)],
+        "bbl string, last_sale_price double",
+    )
+    got = {r["boro"]: r for r in sales_stats.assessment_equity(known, aggs).collect()}
+    pairs = {1: [(100, 200), (220, 200), (90, 100), (400, 1000)], 2: [(50, 100)]}
+    assert set(got) == set(pairs)
+    for b, ps in pairs.items():
+        r = [m / s for m, s in ps]
+        med = median(r)
+        assert got[b]["lots"] == len(ps)
+        assert got[b]["median_ratio"] == pytest.approx(med)
+        assert got[b]["cod"] == pytest.approx(100 * mean(abs(x - med) for x in r) / med)
+        weighted = sum(m for m, _ in ps) / sum(s for _, s in ps)
+        assert got[b]["prd"] == pytest.approx(mean(r) / weighted)
