@@ -22,11 +22,6 @@ def confusion_counts(pred: DataFrame) -> DataFrame:
     return pred.groupBy("model", "truth", "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _label_frame(pred: DataFrame) -> DataFrame:
-    spark = pred.sparkSession
-    return spark.createDataFrame([(lb,) for lb in LABELS], "label string")
-
-
 def class_report(pred: DataFrame) -> DataFrame:
     """Per model and label: precision, recall, F1 (0 where undefined) and support."""
     cc = confusion_counts(pred)
@@ -71,7 +66,7 @@ def confusion_matrix(pred: DataFrame) -> DataFrame:
     """Per model and truth label: zero-filled prediction counts (three rows per model)."""
     cc = confusion_counts(pred)
     models = cc.select("model").distinct()
-    grid = models.crossJoin(F.broadcast(_label_frame(pred).withColumnRenamed("label", "truth")))
+    grid = models.select("model", F.explode(F.array(*[F.lit(lb) for lb in LABELS])).alias("truth"))
     per = cc.groupBy("model", "truth").agg(
         *[F.sum(F.when(F.col("prediction") == lb, F.col("n")).otherwise(0)).alias(f"pred_{lb}") for lb in LABELS]
     )

@@ -1,34 +1,37 @@
-"""Exact group quantiles with no group held by one task.
+"""Exact group quantiles and row numbers with no group held by one task.
 
 Spark's ``percentile`` aggregate merges every distinct value of a group in
-one reducer, and a global ``percentile`` merges the whole column in one task.
-Here the quantiles come from a distributed sort instead:
-
-1. rows are range-partitioned on (keys, value) and sorted within partitions,
-   so a group of any size spans as many partitions as its rows need, and
-   ``monotonically_increasing_id`` numbers rows in (keys, value) order;
-2. a small aggregate gives each (group, partition) run its row count and
-   first number; a window over the runs of a group (at most one per
-   partition) gives each run its rank offset and the group size;
-3. the ranks that linear interpolation needs (floor and ceiling of
-   p * (n - 1)) are located in their runs and picked out by an equi-join on
-   the row number, and each quantile is
-   ``(hi - pos) * v[lo] + (pos - lo) * v[hi]``, or ``v[lo]`` when the two
-   values are equal, the same rule as Spark's ``percentile``.
-
-The numbered rows are written once as Parquet to a fresh folder of the shared
-work area (the session's ``spark.checkpoint.dir``), so the run table and the
-rows it is joined back to are the same rows even if an executor is lost and
-work is recomputed, and later reads take only the columns they use.
-
-Joining results back to rows goes through the run table, keyed by (keys,
-partition): a hot group's rows meet many small join keys, not one.
+one reducer, a global ``percentile`` merges a whole column in one task, and a
+window partitioned by a hot key sorts that key's rows in one task. Here both
+come from a distributed sort instead.
+
+Quantiles:
+
+1. (group, value) pairs are counted, combined map-side, so equal values of a
+   group, however many, become one row with a count;
+2. the pairs are range-partitioned on (group, value), so a group with many
+   values spans as many partitions as it needs, and each pair learns how many
+   rows of its group come before it in its partition (a window per
+   (partition, group) run, bounded by the partition size);
+3. a small per-(group, partition) run table gives each run its rank offset
+   and the group size; the ranks linear interpolation needs (floor and
+   ceiling of p * (n - 1)) are located in their runs and matched to the pair
+   holding them, and each quantile is ``(hi - pos) * v[lo] + (pos - lo) *
+   v[hi]``, or ``v[lo]`` when the two values are equal, the same rule as
+   Spark's ``percentile``.
+
+Row numbers (``with_group_row_number``) range-partition whole rows on (group,
+order), number them with ``monotonically_increasing_id`` and add the run
+offsets, giving the numbers ``row_number()`` over the group would give.
+
+The sorted pairs or rows are written once as Parquet to a fresh folder of the
+shared work area (the session's ``spark.checkpoint.dir``), so every later
+read sees the same partitions even if an executor is lost and work is
+recomputed, and reads take only the columns they use.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,16 +47,10 @@ def _keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn(KEY, F.struct(*keys) if keys else F.struct(F.lit(0).alias("all")))
 
 
-def numbered(df: DataFrame, value: str | None = None, order: list[str] | None = None) -> DataFrame:
-    """Rows in (group, order) order, each with its partition and row number.
-
-    With ``value``, rows whose value is NULL are left out and the order is the
-    value; otherwise all rows are kept and ordered by ``order`` (NULLs first).
-    """
+def numbered(df: DataFrame, order: list[str]) -> DataFrame:
+    """Rows in (group, order) order (NULLs first), each with its partition and row number, written once."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by = [value] if value is not None else list(order or [])
-    kept = df.where(F.col(value).isNotNull()) if value is not None else df
-    ordered = kept.repartitionByRange(parts, KEY, *by).sortWithinPartitions(KEY, *by)
+    ordered = df.repartitionByRange(parts, KEY, *order).sortWithinPartitions(KEY, *order)
     rows = ordered.withColumns({PART: F.spark_partition_id(), ROW: F.monotonically_increasing_id()})
     path = fresh_dir(df.sparkSession, "numbered")
     rows.write.parquet(path)
@@ -70,24 +67,56 @@ def runs_of(rows: DataFrame) -> DataFrame:
     )
 
 
+def value_runs(df: DataFrame, value: str) -> DataFrame:
+    """Distinct (group, value) pairs with their row counts, in (group, value) order, written once.
+
+    Each pair carries its partition and ``_before``, the rows of its group in
+    its partition with a smaller value. Counting pairs first (combined
+    map-side) collapses any number of equal values into one row, so the range
+    partitioning has distinct keys to split and no task gets a pile of ties.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(KEY, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counts.repartitionByRange(parts, KEY, value).withColumn(PART, F.spark_partition_id())
+    # One window partition per (partition, group) run: bounded by the range partition size.
+    before = Window.partitionBy(PART, KEY).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    rows = ordered.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    path = fresh_dir(spark, "value-runs")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def value_run_table(pairs: DataFrame) -> DataFrame:
+    """Per (group, partition): rows, rank offset within the group and group size n."""
+    runs = pairs.groupBy(KEY, PART).agg(F.sum("_c").alias("_cnt"))
+    group = Window.partitionBy(KEY)
+    earlier = group.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    return runs.withColumns(
+        {"_offset": F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)), "n": F.sum("_cnt").over(group)}
+    )
+
+
 def _targets(runs: DataFrame, probs: list[float]) -> DataFrame:
-    """Row numbers of the ranks each quantile interpolates between, with their weights and the group size."""
+    """Ranks each quantile interpolates between, located in their runs, with weights and the group size."""
     picks = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         picks.append(F.struct(F.lit(i).alias("qi"), F.lit(0).alias("side"), lo.alias("rank"), (hi - pos).alias("w")))
         picks.append(F.struct(F.lit(i).alias("qi"), F.lit(1).alias("side"), hi.alias("rank"), (pos - lo).alias("w")))
-    wanted = runs.select(KEY, "n", "_cnt", "_first", "_offset", F.inline(F.array(*picks)))
+    wanted = runs.select(KEY, PART, "n", "_cnt", "_offset", F.inline(F.array(*picks)))
     inside = (F.col("rank") >= F.col("_offset")) & (F.col("rank") < F.col("_offset") + F.col("_cnt"))
-    return wanted.where(inside).select(
-        KEY, "n", (F.col("_first") + F.col("rank") - F.col("_offset")).alias(ROW), "qi", "side", "w"
-    )
+    return wanted.where(inside).select(KEY, PART, "n", (F.col("rank") - F.col("_offset")).alias("_local"), "qi", "side", "w")
 
 
-def quantiles_from(rows: DataFrame, runs: DataFrame, value: str, probs: list[float], names: list[str]) -> DataFrame:
-    """One row per group key: n and one column per probability (one aggregation over the picked rows)."""
-    picked = rows.select(ROW, value).join(_targets(runs, probs), ROW, "inner")
+def quantiles_of(df: DataFrame, value: str, probs: list[float], names: list[str]) -> DataFrame:
+    """One row per group key of ``df`` (keyed): n and one column per probability."""
+    pairs = value_runs(df, value)
+    targets = _targets(value_run_table(pairs), probs)
+    # A target rank falls on the pair whose rows [before, before + count) within the run hold it.
+    hit = (F.col("_local") >= F.col("_before")) & (F.col("_local") < F.col("_before") + F.col("_c"))
+    picked = pairs.join(targets, [KEY, PART], "inner").where(hit)
 
     def pick(i: int, side: int, c: str):
         return F.max(F.when((F.col("qi") == i) & (F.col("side") == side), F.col(c)))
@@ -113,8 +142,7 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     ``groupBy(keys).agg(percentile(value, p))``. With no keys the result is
     one row over the whole column (none when the column has no values).
     """
-    rows = numbered(_keyed(df, keys).select(KEY, value), value)
-    result = quantiles_from(rows, runs_of(rows), value, probs, names)
+    result = quantiles_of(_keyed(df, keys).select(KEY, value), value, probs, names)
     return result.select(*[F.col(f"{KEY}.{k}").alias(k) for k in keys], "n", *names)
 
 
@@ -126,14 +154,13 @@ def group_medians(df: DataFrame, keys: list[str], value: str, name: str) -> Data
 def with_group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
     """Each row with a non-NULL value, plus its group's value count ``n`` and quantiles.
 
-    The group results reach the rows through the (group, partition) run
-    table, so the join is spread over partitions even for one huge group.
+    The group table is joined back on the group key: AQE broadcasts it when
+    its measured size allows, and otherwise splits the partitions of hot keys
+    on the row side (skew join), so a huge group is not one task's join.
     """
-    rows = numbered(_keyed(df, keys), value)
-    runs = runs_of(rows)
-    stats = quantiles_from(rows, runs, value, probs, names).drop("n")
-    run_stats = runs.select(KEY, PART, "n").join(stats, KEY, "left")
-    return rows.join(run_stats, [KEY, PART], "inner").drop(KEY, PART, ROW)
+    keyed = _keyed(df, keys)
+    stats = quantiles_of(keyed.select(KEY, value), value, probs, names)
+    return keyed.where(F.col(value).isNotNull()).join(stats, KEY, "inner").drop(KEY)
 
 
 def with_group_row_number(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
@@ -143,7 +170,7 @@ def with_group_row_number(df: DataFrame, keys: list[str], order: list[str], name
     but a group is spread over as many tasks as its rows need: the position is
     the run's offset within the group plus the row's place in its run.
     """
-    rows = numbered(_keyed(df, keys), order=order)
+    rows = numbered(_keyed(df, keys), order)
     runs = runs_of(rows).select(KEY, PART, "_first", "_offset")
     position = F.col("_offset") + F.col(ROW) - F.col("_first") + 1
     return rows.join(runs, [KEY, PART], "inner").withColumn(name, position.cast("int")).drop(

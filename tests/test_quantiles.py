@@ -69,3 +69,16 @@ def test_group_row_number_equals_window_row_number(spark):
     assert mine.count() == df.count()
     joined = mine.join(ref.select("id", "pos_ref"), "id")
     assert joined.where(F.col("pos") != F.col("pos_ref")).count() == 0
+
+
+def test_heavy_ties_collapse_before_the_sort(spark):
+    # Made-up column: a third of the rows hold the same value, as zero floor areas do.
+    rows = [(0.0,)] * 2000 + [(float(i % 1500),) for i in range(4000)]
+    df = spark.createDataFrame(rows, "x double")
+    keyed = quantiles._keyed(df, [])
+    pairs = quantiles.value_runs(keyed.select(quantiles.KEY, "x"), "x")
+    assert pairs.count() == df.distinct().count()
+    assert pairs.agg(F.sum("_c")).first()[0] == df.count()
+    mine = quantiles.group_quantiles(df, [], "x", PROBS, NAMES).first()
+    ref = df.agg(*[F.percentile("x", p).alias(nm) for p, nm in zip(PROBS, NAMES)]).first()
+    assert [mine[nm] for nm in NAMES] == [ref[nm] for nm in NAMES]
