@@ -34,9 +34,12 @@ def scaler_params(train: DataFrame, col: str = "features") -> tuple[list[float],
 
 def standardizer(train: DataFrame, names=config.FEATURES) -> DataFrame:
     """One row per feature position: name, mean, population deviation and scale."""
+    schema = "position int, feature string, mean double, std_pop double, scale double"
+    if train.isEmpty():
+        return train.sparkSession.createDataFrame([], schema)
     means, std_pop, scales = scaler_params(train)
     rows = [(i, names[i], means[i], std_pop[i], scales[i]) for i in range(len(means))]
-    return train.sparkSession.createDataFrame(rows, "position int, feature string, mean double, std_pop double, scale double")
+    return train.sparkSession.createDataFrame(rows, schema)
 
 
 def standardize(df: DataFrame, means: list[float], scales: list[float], col: str = "features", out: str = "scaled") -> DataFrame:
@@ -48,6 +51,9 @@ def standardize(df: DataFrame, means: list[float], scales: list[float], col: str
 
 def pca_variance(train: DataFrame, k: int = 60) -> DataFrame:
     """Explained variance share and running total of the first k components of the standardised rows."""
+    schema = "component int, explained_variance_ratio double, cumulative double"
+    if train.isEmpty():
+        return train.sparkSession.createDataFrame([], schema)
     means, _, scales = scaler_params(train)
     scaled = with_vector(standardize(train, means, scales), "scaled", "svec")
     k = min(k, len(means))
@@ -57,11 +63,14 @@ def pca_variance(train: DataFrame, k: int = 60) -> DataFrame:
     for i, r in enumerate(ratios):
         total += r
         rows.append((i + 1, r, min(total, 1.0)))
-    return train.sparkSession.createDataFrame(rows, "component int, explained_variance_ratio double, cumulative double")
+    return train.sparkSession.createDataFrame(rows, schema)
 
 
 def collinear_pairs(matrix: DataFrame, threshold: float = 0.97, names=config.FEATURES) -> DataFrame:
     """Feature pairs (in feature order) with |Pearson correlation| above the threshold; constant features form none."""
+    schema = "feature_a string, feature_b string, correlation double"
+    if matrix.isEmpty():
+        return matrix.sparkSession.createDataFrame([], schema)
     v = with_vector(matrix)
     corr = Correlation.corr(v, "vec", "pearson").first()[0].toArray()
     rows = []
@@ -71,4 +80,4 @@ def collinear_pairs(matrix: DataFrame, threshold: float = 0.97, names=config.FEA
             c = float(corr[i][j])
             if c == c and abs(c) > threshold:
                 rows.append((names[i], names[j], c))
-    return matrix.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
+    return matrix.sparkSession.createDataFrame(rows, schema)

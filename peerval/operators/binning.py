@@ -140,7 +140,7 @@ def edge_table(eligible: DataFrame, plan: dict) -> DataFrame:
             rows.append((name, labels[k], edges[k], edges[k + 1]))
     bins = spark.createDataFrame(rows, "column_name string, bin_label string, lower_edge double, upper_edge double")
     counts = (
-        eligible.select(F.stack(len(plan), *[x for n in plan for x in (F.lit(n), F.col(n))]).alias("column_name", "bin_label"))
+        eligible.select(F.stack(F.lit(len(plan)), *[x for n in plan for x in (F.lit(n), F.col(n))]).alias("column_name", "bin_label"))
         .groupBy("column_name", "bin_label")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -65,13 +65,20 @@ def split_quotas(counts: dict[str, int], share: float) -> dict[str, int]:
     return quotas
 
 
+def quota_of(quotas: dict[str, int], label: Column) -> Column:
+    """The quota of each row's class as a column; 0 for classes without one (and when there are none)."""
+    if not quotas:
+        return F.lit(0)
+    q = F.create_map(*[x for c, k in quotas.items() for x in (F.lit(c), F.lit(k))])
+    return F.coalesce(q[label], F.lit(0))
+
+
 def stratified_split(df: DataFrame, label: str = "target_2026", test: float = 0.2, seed: int = config.SEED) -> DataFrame:
     """Adds ``split`` ('train' / 'test') with exact per-class test quotas."""
     quotas = split_quotas(class_counts(df, label), test)
-    q = F.create_map(*[x for c, k in quotas.items() for x in (F.lit(c), F.lit(k))]) if quotas else F.create_map()
     r = ranked(df, [label], seed)
     return r.withColumn(
-        "split", F.when(F.col("_rank") <= F.coalesce(q[F.col(label)], F.lit(0)), "test").otherwise("train")
+        "split", F.when(F.col("_rank") <= quota_of(quotas, F.col(label)), "test").otherwise("train")
     ).drop("_rank", "_h")
 
 
@@ -95,9 +102,8 @@ def stratified_sample(df: DataFrame, n: int, label: str = "target_2026", seed: i
     if sum(counts.values()) <= n:
         return df
     quotas = sample_quotas(counts, n)
-    q = F.create_map(*[x for c, k in quotas.items() for x in (F.lit(c), F.lit(k))])
     r = ranked(df, [label], seed)
-    return r.where(F.col("_rank") <= q[F.col(label)]).drop("_rank", "_h")
+    return r.where(F.col("_rank") <= quota_of(quotas, F.col(label))).drop("_rank", "_h")
 
 
 def uniform_sample(df: DataFrame, n: int, seed: int = config.SEED) -> DataFrame:

@@ -40,12 +40,14 @@ def roll_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     roll = pipeline.roll(spark, tables_dir)
     names = [n for n, _ in config.ROLL_COLUMNS]
     per_year = roll.groupBy("fiscal_year").agg(
-        F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in names]
+        F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in names]
     )
     stacked = per_year.select(
         "fiscal_year",
         "row_count",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in names])),
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_nulls_{c}").alias("null_count")) for c in names])
+        ),
     )
     return stacked.where(F.col("null_count") > 0).select("fiscal_year", "column_name", "null_count", "row_count")
 

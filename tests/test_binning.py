@@ -52,3 +52,17 @@ def test_bin_plan_edges_equal_percentile_of_median_filled_columns(spark):
         x = F.coalesce(F.col(c), F.lit(median))
         ref = df.agg(F.percentile(x, F.array(*[F.lit(i / q) for i in range(q + 1)]))).first()[0]
         assert plan[name]["edges"] == binning.dedupe_sorted([float(e) for e in ref])
+
+
+def test_bin_edges_job_counts_every_eligible_row(spark):
+    import os
+
+    from peerval.plans import pipeline, queries
+
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    edges = queries.bin_edges(spark, small)
+    eligible = pipeline.eligible(pipeline.assessment_panel(spark, small)).count()
+    per_column = {r["column_name"]: r["rows"] for r in edges.groupBy("column_name").agg(F.sum("rows").alias("rows")).collect()}
+    assert per_column == {"resarea_bin": eligible, "mktval_bin": eligible}
+    for r in edges.collect():
+        assert r["lower_edge"] <= r["upper_edge"]

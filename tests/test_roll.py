@@ -161,3 +161,17 @@ def test_resume_writes_only_missing_years_and_is_idempotent(spark, small_dir, sc
     assert resumed == full
     again = Counter(tuple(r) for r in roll_source.ingest_roll(lines, layout, root).collect())
     assert again == full and store.written_years(spark, root) == after
+
+
+def test_roll_profile_counts_nulls_per_year_and_column(spark, small_dir):
+    from peerval.plans import queries
+
+    roll = queries.roll_ingest(spark, small_dir).toPandas()
+    want = {}
+    for fy, rows in roll.groupby("fiscal_year"):
+        for c in roll.columns:
+            nulls = int(rows[c].isna().sum())
+            if nulls:
+                want[(fy, c)] = (nulls, len(rows))
+    got = {(r["fiscal_year"], r["column_name"]): (r["null_count"], r["row_count"]) for r in queries.roll_profile(spark, small_dir).collect()}
+    assert got == want
