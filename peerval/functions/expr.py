@@ -17,6 +17,13 @@ WHITE_SPACE = (
     "\\u2028\\u2029\\u202f\\u205f\\u3000"
 )
 
+# The same white space as the characters themselves, for trimming.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
@@ -27,8 +34,8 @@ def col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(col(c), f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    """Remove leading and trailing white space; NULL stays NULL (a character-set trim, no regular expression)."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def to_double(c: str | Column) -> Column:
