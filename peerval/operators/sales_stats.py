@@ -206,3 +206,37 @@ FROM ranked GROUP BY bbl
 
 # Reference SQL (DuckDB, over the sale_rows table) of the per-lot sale aggregates, from the stated rules.
 SALE_AGGREGATES_SQL = _sale_aggregates_sql()
+
+
+def _qualifying_sql() -> str:
+    from peerval.sources.sales import CLEAN_SALES_SQL
+
+    return f"""clean AS ({CLEAN_SALES_SQL}),
+q AS (SELECT * FROM clean WHERE sale_price >= {config.MARKET_PRICE_FLOOR} AND sale_year <= {config.SALE_CUTOFF_YEAR})"""
+
+
+# Reference SQL (DuckDB, over sale_rows) of the per-lot price trend and of the yearly price index.
+SALE_PRICE_TREND_SQL = f"""
+WITH {_qualifying_sql()}
+SELECT bbl,
+       CASE WHEN count(*) >= 2 AND count(DISTINCT sale_year) >= 2
+            THEN coalesce(regr_slope(sale_price, sale_year), 0) ELSE 0 END AS sale_price_trend
+FROM q GROUP BY bbl
+"""
+
+SALE_PRICE_INDEX_SQL = f"""
+WITH {_qualifying_sql()},
+med AS (
+  SELECT borough, building_class_at_time_of_sale, CAST(sale_year AS INTEGER) AS sale_year, count(*) AS sales,
+         median(sale_price / gross_square_feet) AS median_price_per_sqft
+  FROM q WHERE gross_square_feet > 0
+  GROUP BY borough, building_class_at_time_of_sale, sale_year
+)
+SELECT borough, building_class_at_time_of_sale, sale_year, sales, median_price_per_sqft,
+       CASE WHEN base > 0 THEN 100.0 * median_price_per_sqft / base END AS index_vs_first_year
+FROM (
+  SELECT *, first_value(median_price_per_sqft) OVER (
+           PARTITION BY borough, building_class_at_time_of_sale ORDER BY sale_year) AS base
+  FROM med
+)
+"""

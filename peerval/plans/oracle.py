@@ -17,4 +17,7 @@ def all_sql() -> dict[str, str]:
         "sales_ingest": sales.CLEAN_SALES_SQL,
         "workbook_inventory": sales.WORKBOOK_INVENTORY_SQL,
         "sale_aggregates": sales_stats.SALE_AGGREGATES_SQL,
+        "sale_price_trend": sales_stats.SALE_PRICE_TREND_SQL,
+        "sale_price_index": sales_stats.SALE_PRICE_INDEX_SQL,
+        "sales_profile": sales.SALES_PROFILE_SQL,
     }

@@ -262,3 +262,18 @@ FROM files f
 LEFT JOIN headers h USING (source_file)
 LEFT JOIN data d USING (source_file)
 """
+
+# Reference SQL (DuckDB, over sale_rows) of the clean-sales profile.
+SALES_PROFILE_SQL = f"""
+WITH s AS ({CLEAN_SALES_SQL})
+SELECT 'rows_by_year' AS measure, CAST(sale_year AS VARCHAR) AS item, count(*) AS value FROM s GROUP BY sale_year
+UNION ALL
+SELECT 'key_length', CAST(length(bbl) AS VARCHAR), count(*) FROM s GROUP BY length(bbl)
+UNION ALL
+SELECT measure, item, value FROM (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT 'nulls' AS measure, '{c}' AS item, count(*) FILTER (WHERE \"{c}\" IS NULL) AS value FROM s"
+    for c in [n for _, n, _ in config.SALE_COLUMNS] + ["source_file", "sale_year", "bbl"]
+) + """
+) WHERE value > 0
+"""
