@@ -95,3 +95,24 @@ def test_coverage_identities(spark, small_dir):
             assert r["resolved"] + r["remaining"] == with_value[r["fy"]]
         if r["peer_level"] == 4:
             assert r["remaining"] == unknown.get(r["fy"], 0)
+
+
+def test_hot_group_with_ties_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up lots: one peer group holds a third of the rows, most of them at the same value per square foot.
+    rows = [(i, 2026, 1, "A1", "1", "1920", "xs", "q1", 100.0 if i % 3 else float(rnd.choice([80, 100, 120]))) for i in range(900)]
+    for i in range(900, 2700):
+        v = round(rnd.uniform(50, 150), 1) if rnd.random() > 0.05 else None
+        rows.append((i, 2026, rnd.randint(1, 3), rnd.choice(["A1", "B2", "C3"]), rnd.choice(["1", "2"]),
+                     rnd.choice(["1920", "1950", None]), rnd.choice(["xs", "sm"]), rnd.choice(["q1", "q2", "q3"]), v))
+    df = spark.createDataFrame(rows, "id long, fy int, " + SCHEMA.removeprefix("id long, "))
+    pdf = df.toPandas()
+    want = brute_force(pdf)
+    got = peers.classify_peers(df, prefix=("fy",)).select("id", "status", "peer_level").toPandas()
+    merged = pdf.reset_index().merge(got, on="id")
+    assert len(merged) == len(pdf)
+    for _, r in merged.iterrows():
+        lv = None if pd.isna(r["peer_level"]) else int(r["peer_level"])
+        assert (r["status"], lv) == want.get(r["index"], ("unknown", None))
