@@ -11,7 +11,7 @@ from __future__ import annotations
 
 def all_sql() -> dict[str, str]:
     from peerval.operators import sales_stats
-    from peerval.sources import sales
+    from peerval.sources import roll, sales
 
     return {
         "sales_ingest": sales.CLEAN_SALES_SQL,
@@ -20,4 +20,5 @@ def all_sql() -> dict[str, str]:
         "sale_price_trend": sales_stats.SALE_PRICE_TREND_SQL,
         "sale_price_index": sales_stats.SALE_PRICE_INDEX_SQL,
         "sales_profile": sales.SALES_PROFILE_SQL,
+        "roll_file_inventory": roll.ROLL_FILE_INVENTORY_SQL,
     }

@@ -208,3 +208,60 @@ def ingest_roll(lines: DataFrame, layout: DataFrame, root: str) -> DataFrame:
     if stored is None:
         return spark.createDataFrame([], roll_schema())
     return stored
+
+
+def _roll_file_inventory_sql() -> str:
+    from peerval.sources.sales import WS_CLASS_SQL
+
+    def strip(x: str) -> str:
+        return f"regexp_replace({x}, '^{WS_CLASS_SQL}+|{WS_CLASS_SQL}+$', '', 'g')"
+
+    def field(name: str) -> str:
+        return f"nullif(fields[(SELECT min(field_index) FROM roll_layout WHERE field_name = '{name}') + 1], '')"
+
+    def number(name: str) -> str:
+        t = strip(field(name))
+        return (
+            f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST(TRY_CAST({t} AS DOUBLE) AS BIGINT) END"
+        )
+
+    return f"""
+WITH decoded AS (
+  -- Latin-1: each byte is the character with that code point.
+  SELECT source_file, line_no,
+         string_split(array_to_string(list_transform(regexp_extract_all(hex(line), '[0-9A-F]{{2}}'),
+                                                     lambda b: chr(('0x' || b)::INTEGER)), ''), chr(9)) AS fields
+  FROM roll_lines
+),
+files AS (
+  SELECT source_file,
+         TRY_CAST(regexp_extract(source_file, 'fy([0-9]{{4}})', 1) AS INTEGER) AS fiscal_year,
+         nullif(regexp_extract(source_file, '_(tc1|tc234)_', 1), '') AS class_file
+  FROM (SELECT DISTINCT source_file FROM roll_lines)
+),
+widths AS (SELECT source_file, max(len(fields)) AS width FROM decoded WHERE line_no = 1 GROUP BY source_file),
+years AS (
+  SELECT fiscal_year, bool_or(class_file = 'tc1') AND bool_or(class_file = 'tc234') AS processed
+  FROM files GROUP BY fiscal_year
+),
+tested AS (
+  SELECT d.source_file,
+         NOT coalesce(len(d.fields) > w.width + {config.MAX_EXTRA_FIELDS}, false)
+         AND coalesce({strip(field(config.RECTYPE_FIELD))} = '{config.PROPERTY_RECTYPE}', false)
+         AND {number("BORO")} IS NOT NULL AND {number("BLOCK")} IS NOT NULL AND {number("LOT")} IS NOT NULL AS ok
+  FROM decoded d LEFT JOIN widths w USING (source_file)
+)
+SELECT f.source_file, f.fiscal_year, f.class_file, CAST(w.width AS INTEGER) AS width,
+       count(*) AS line_count, count(*) FILTER (WHERE t.ok) AS property_records,
+       coalesce(any_value(y.processed), false) AS processed
+FROM tested t
+JOIN files f USING (source_file)
+LEFT JOIN widths w USING (source_file)
+LEFT JOIN years y ON y.fiscal_year = f.fiscal_year
+GROUP BY f.source_file, f.fiscal_year, f.class_file, w.width
+"""
+
+
+# Reference SQL (DuckDB, over roll_lines and roll_layout) of the per-file roll inventory.
+ROLL_FILE_INVENTORY_SQL = _roll_file_inventory_sql()

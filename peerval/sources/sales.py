@@ -160,7 +160,8 @@ def sales_schema() -> str:
 
 # Reference SQL (DuckDB, over the sale_rows table) of the clean sales and of the workbook
 # inventory, written from the ingest rules alone; the tests compare the jobs with it.
-_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space as an RE2 character class: the same characters as WHITE_SPACE_CHARS.
+WS_CLASS_SQL = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 _HEADERS_SQL = f"""
 books AS (
@@ -177,8 +178,8 @@ found AS (
 headers AS (
   SELECT f.source_file, f.header_row,
          list_transform(coalesce(b.cells, []), lambda x: regexp_replace(
-             upper(regexp_replace(regexp_replace(x, '[\\r\\n]', ' ', 'g'), '^{_WS}+|{_WS}+$', '', 'g')),
-             '{_WS}+', ' ', 'g')) AS names
+             upper(regexp_replace(regexp_replace(x, '[\\r\\n]', ' ', 'g'), '^{WS_CLASS_SQL}+|{WS_CLASS_SQL}+$', '', 'g')),
+             '{WS_CLASS_SQL}+', ' ', 'g')) AS names
   FROM found f LEFT JOIN books b ON b.source_file = f.source_file AND b.row_no = f.header_row
 )"""
 
@@ -198,7 +199,7 @@ raw AS (
 ),
 trimmed AS (
   SELECT *, """ + ",\n    ".join(
-    f"regexp_replace(\"{h}\", '^{_WS}+|{_WS}+$', '', 'g') AS \"t_{h}\"" for h, _, _ in config.SALE_COLUMNS
+    f"regexp_replace(\"{h}\", '^{WS_CLASS_SQL}+|{WS_CLASS_SQL}+$', '', 'g') AS \"t_{h}\"" for h, _, _ in config.SALE_COLUMNS
 ) + f"""
   FROM raw
   WHERE "BOROUGH" IS NOT NULL AND "BLOCK" IS NOT NULL AND "LOT" IS NOT NULL AND "SALE PRICE" IS NOT NULL
