@@ -21,4 +21,5 @@ def all_sql() -> dict[str, str]:
         "sale_price_index": sales_stats.SALE_PRICE_INDEX_SQL,
         "sales_profile": sales.SALES_PROFILE_SQL,
         "roll_file_inventory": roll.ROLL_FILE_INVENTORY_SQL,
+        "roll_line_rejects": roll.ROLL_LINE_REJECTS_SQL,
     }

@@ -210,14 +210,15 @@ def ingest_roll(lines: DataFrame, layout: DataFrame, root: str) -> DataFrame:
     return stored
 
 
-def _roll_file_inventory_sql() -> str:
+def _roll_tests_sql() -> str:
+    """CTEs over roll_lines and roll_layout ending in ``tested``: each line with its file facts and rule results."""
     from peerval.sources.sales import WS_CLASS_SQL
 
     def strip(x: str) -> str:
         return f"regexp_replace({x}, '^{WS_CLASS_SQL}+|{WS_CLASS_SQL}+$', '', 'g')"
 
     def field(name: str) -> str:
-        return f"nullif(fields[(SELECT min(field_index) FROM roll_layout WHERE field_name = '{name}') + 1], '')"
+        return f"nullif(d.fields[(SELECT min(field_index) FROM roll_layout WHERE field_name = '{name}') + 1], '')"
 
     def number(name: str) -> str:
         t = strip(field(name))
@@ -227,7 +228,7 @@ def _roll_file_inventory_sql() -> str:
         )
 
     return f"""
-WITH decoded AS (
+decoded AS (
   -- Latin-1: each byte is the character with that code point.
   SELECT source_file, line_no,
          string_split(array_to_string(list_transform(regexp_extract_all(hex(line), '[0-9A-F]{{2}}'),
@@ -246,22 +247,33 @@ years AS (
   FROM files GROUP BY fiscal_year
 ),
 tested AS (
-  SELECT d.source_file,
-         NOT coalesce(len(d.fields) > w.width + {config.MAX_EXTRA_FIELDS}, false)
-         AND coalesce({strip(field(config.RECTYPE_FIELD))} = '{config.PROPERTY_RECTYPE}', false)
-         AND {number("BORO")} IS NOT NULL AND {number("BLOCK")} IS NOT NULL AND {number("LOT")} IS NOT NULL AS ok
-  FROM decoded d LEFT JOIN widths w USING (source_file)
-)
-SELECT f.source_file, f.fiscal_year, f.class_file, CAST(w.width AS INTEGER) AS width,
-       count(*) AS line_count, count(*) FILTER (WHERE t.ok) AS property_records,
-       coalesce(any_value(y.processed), false) AS processed
-FROM tested t
-JOIN files f USING (source_file)
-LEFT JOIN widths w USING (source_file)
-LEFT JOIN years y ON y.fiscal_year = f.fiscal_year
-GROUP BY f.source_file, f.fiscal_year, f.class_file, w.width
+  SELECT d.source_file, d.line_no, f.fiscal_year, f.class_file, w.width,
+         coalesce(y.processed, false) AS processed,
+         coalesce(len(d.fields) > w.width + {config.MAX_EXTRA_FIELDS}, false) AS too_wide,
+         NOT coalesce({strip(field(config.RECTYPE_FIELD))} = '{config.PROPERTY_RECTYPE}', false) AS not_property,
+         ({number("BORO")} IS NULL OR {number("BLOCK")} IS NULL OR {number("LOT")} IS NULL) AS bad_key
+  FROM decoded d
+  JOIN files f USING (source_file)
+  LEFT JOIN widths w USING (source_file)
+  LEFT JOIN years y ON y.fiscal_year = f.fiscal_year
+)"""
+
+
+# Reference SQL (DuckDB, over roll_lines and roll_layout) of the per-file roll inventory and of the
+# rejected lines with their first failed rule, written from the ingest rules.
+ROLL_FILE_INVENTORY_SQL = f"""
+WITH {_roll_tests_sql()}
+SELECT source_file, fiscal_year, class_file, CAST(width AS INTEGER) AS width, count(*) AS line_count,
+       count(*) FILTER (WHERE NOT too_wide AND NOT not_property AND NOT bad_key) AS property_records,
+       bool_or(processed) AS processed
+FROM tested GROUP BY source_file, fiscal_year, class_file, width
 """
 
-
-# Reference SQL (DuckDB, over roll_lines and roll_layout) of the per-file roll inventory.
-ROLL_FILE_INVENTORY_SQL = _roll_file_inventory_sql()
+ROLL_LINE_REJECTS_SQL = f"""
+WITH {_roll_tests_sql()}
+SELECT source_file, line_no,
+       CASE WHEN NOT processed THEN 'year_incomplete' WHEN too_wide THEN 'too_wide'
+            WHEN not_property THEN 'not_property' WHEN bad_key THEN 'bad_key' END AS reason
+FROM tested
+WHERE NOT processed OR too_wide OR not_property OR bad_key
+"""
