@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import cap, clip, growth, log1p0, min1, z
+from peerval.operators.panel import history_column
 from peerval.operators.quantiles import group_medians
 
 YEARS = config.HISTORY_YEARS
@@ -232,14 +233,19 @@ def with_category_codes(known: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def feature_table(known: DataFrame, sale_aggs: DataFrame | None) -> DataFrame:
-    """bbl, target_2026 and the 138 features in model order, one row per known record.
+    """bbl, row_id, target_2026 and the 138 features in model order, one row per known record.
+
+    ``row_id`` is a hash of the record's raw columns: what samples and splits
+    know it by.
 
     ``sale_aggs`` is the per-lot sale aggregate; without it the sales
     features are zero.
     """
     from peerval.operators.sales_stats import sale_features
 
-    df = with_row_features(known)
+    history = {history_column(m, y) for y in config.HISTORY_YEARS for m in config.MEASURES}
+    raw = [c for c in known.columns if c in history or c in dict(config.ROLL_COLUMNS)]
+    df = with_row_features(known.withColumn("row_id", F.md5(F.to_json(F.struct(*raw)))))
     df = with_benchmarks(df)
     df = with_category_codes(df, category_dictionary(known))
     if sale_aggs is not None:
@@ -250,4 +256,4 @@ def feature_table(known: DataFrame, sale_aggs: DataFrame | None) -> DataFrame:
             cols.append(F.col(f).cast("double").alias(f))
         else:
             cols.append(F.lit(0.0).alias(f))
-    return df.select("bbl", "target_2026", *cols)
+    return df.select("bbl", "row_id", "target_2026", *cols)

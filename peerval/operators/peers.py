@@ -96,10 +96,9 @@ def classify_peers(
 
 
 def level_coverage(results: DataFrame, n_levels: int = len(config.PEER_LEVELS), value: str = "v") -> DataFrame:
-    """Per fy and level: rows resolved there, and rows with a value still unresolved after it."""
-    with_value = results.where(F.col(value).isNotNull())
-    per_level = with_value.groupBy("fy").agg(
-        F.count(F.lit(1)).alias("with_value"),
+    """Per fy and level: rows resolved there, and rows with a value still unresolved after it; 0 in a year without values."""
+    per_level = results.groupBy("fy").agg(
+        F.count(value).alias("with_value"),
         *[F.count_if(F.col("peer_level") == lv).alias(f"r{lv}") for lv in range(n_levels)],
     )
     stacked = per_level.select(

@@ -91,7 +91,7 @@ def join_coverage(features: DataFrame, warn_below: float = 30.0) -> DataFrame:
     agg = features.agg(
         F.count(F.lit(1)).alias("known_rows"), F.count_if(F.col("has_recent_sale") == 1).alias("matched_rows")
     )
-    pct = F.lit(100.0) * F.col("matched_rows") / F.col("known_rows")
+    pct = F.try_divide(F.lit(100.0) * F.col("matched_rows"), F.col("known_rows"))
     return agg.select("known_rows", "matched_rows", pct.alias("pct_matched"), (pct < warn_below).alias("warning"))
 
 
@@ -163,7 +163,7 @@ def assessment_equity(known: DataFrame, aggs: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sold_lots(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_sold_lots(sales: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Per borough and sales year: qualifying rows and an HyperLogLog++ estimate of distinct lots.
 
     Small groups (under 100 estimated lots) are counted exactly; the sketch

@@ -1,14 +1,16 @@
 """Reproducible samples, splits and folds.
 
-Every selection ranks rows by a seeded 64-bit hash of their content, so it
-depends only on the seed and the rows, never on input order or partitioning.
+Every selection ranks rows by a seeded 64-bit hash of what identifies them, so
+it depends only on the seed and the rows, never on input order or partitioning.
+A column ``row_id``, derived from raw values, identifies rows where there is one:
+computed values can differ in their last digit with the order they are summed in.
 
 Ranking a whole class with one window would put the class (possibly half
 the table) in one task. Instead the hash's top bits name one of ``2**bits``
 buckets whose order agrees with the hash order; a small aggregate counts rows
 per (class, bucket), a window over that small table gives each bucket its
 starting offset, and rows are ranked only within their bucket. The offset
-table has at most classes x buckets rows, a proven bound, so it is broadcast.
+table has at most classes x 65,536 rows, a proven bound, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -20,13 +22,14 @@ from pyspark.sql import functions as F
 
 from peerval import config
 
-BUCKET_BITS = 10
+BUCKET_BITS = 16
+ROW_ID = "row_id"
 
 
 def row_hash(df: DataFrame, seed: int, cols: list[str] | None = None) -> Column:
-    """Seeded hash of a row's content (all columns unless given)."""
-    cols = cols or df.columns
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    """Seeded hash of the given columns, else of ``row_id``, else of all columns; NULLs count by their place."""
+    cols = [ROW_ID] if ROW_ID in df.columns else cols or df.columns
+    return F.xxhash64(F.lit(seed), *[x for c in cols for x in (F.col(c), F.col(c).isNull())])
 
 
 def ranked(df: DataFrame, by: list[str], seed: int, bits: int = BUCKET_BITS, cols: list[str] | None = None) -> DataFrame:
@@ -56,10 +59,9 @@ def split_quotas(counts: dict[str, int], share: float) -> dict[str, int]:
     """
     n = sum(counts.values())
     total = math.ceil(share * n - 1e-9)
-    exact = {c: total * k / n for c, k in counts.items()} if n else {}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
+    quotas = {c: total * k // n for c, k in counts.items()}
     left = total - sum(quotas.values())
-    order = sorted(counts, key=lambda c: (-(exact[c] - quotas[c]), -counts[c], c))
+    order = sorted(counts, key=lambda c: (-(total * counts[c] % n), -counts[c], c))
     for c in order[:left]:
         quotas[c] += 1
     return quotas

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.models.boosted import BoostedValuationModel, split_counts
+from peerval.models import forest
 from peerval.models.linear import N_COMPONENTS, VARIANTS, LinearValuationModel, params_json
 from peerval.operators import metrics, sampling
 from peerval.plans import pipeline, stages
@@ -116,28 +116,21 @@ def linear_run(spark: SparkSession, tables_dir: str) -> str:
     return job_run(spark, tables_dir, "linear_job", lambda run: run_linear_job(spark, tables_dir, run))
 
 
-def run_boosted_job(spark: SparkSession, tables_dir: str, run: str) -> None:
+def run_forest_job(spark: SparkSession, tables_dir: str, run: str) -> None:
     mat = pipeline.training_matrix(spark, tables_dir)
-    train = mat.where(F.col("split") == "train")
-    test = mat.where(F.col("split") == "test")
-    model = BoostedValuationModel.fit(train)
+    model = forest.fit(mat.where(F.col("split") == "train"))
     model.save(f"{run}/model")
-    scored = model.transform(test)
-    scored.select("bbl", "target_2026", "prediction", "p_undervalued", "p_fairly_valued", "p_overvalued", "confidence").write.parquet(
-        f"{run}/test_predictions"
-    )
-    preds = spark.read.parquet(f"{run}/test_predictions")
-    m = metrics.classification_metrics(predictions_of(preds, "boosted_trees")).first()
-    split_counts(spark, f"{run}/model").coalesce(1).write.parquet(f"{run}/importance")
-    params = json.dumps(model.params, sort_keys=True)
+    scored = forest.transform(model, mat.where(F.col("split") == "test"))
+    m = metrics.classification_metrics(predictions_of(scored, "random_forest")).first()
+    forest.split_counts(spark, f"{run}/model").coalesce(1).write.parquet(f"{run}/importance")
     spark.createDataFrame(
-        [("boosted_trees", params, float(m["accuracy"]), float(m["f1_macro"]), float(m["f1_weighted"]))],
+        [("random_forest", json.dumps(forest.PARAMS, sort_keys=True), *(float(m[c]) if m else None for c in ("accuracy", "f1_macro", "f1_weighted")))],
         "model string, params_json string, test_accuracy double, test_f1_macro double, test_f1_weighted double",
     ).coalesce(1).write.parquet(f"{run}/results")
 
 
-def boosted_run(spark: SparkSession, tables_dir: str) -> str:
-    return job_run(spark, tables_dir, "boosted_job", lambda run: run_boosted_job(spark, tables_dir, run))
+def forest_run(spark: SparkSession, tables_dir: str) -> str:
+    return job_run(spark, tables_dir, "forest_job", lambda run: run_forest_job(spark, tables_dir, run))
 
 
 # ── Queries ────────────────────────────────────────────────────────────────────
@@ -175,35 +168,35 @@ def linear_attribution(spark: SparkSession, tables_dir: str, model: str = "linea
     return spark.createDataFrame(rows, "label string, rank int, feature string, weight double")
 
 
-def boosted_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit class-balanced three-class boosted trees on the unscaled features, evaluate on the test records, save."""
-    return spark.read.parquet(f"{boosted_run(spark, tables_dir)}/results")
+def forest_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a class-balanced random forest on the unscaled features of all training records, evaluate and save it."""
+    return spark.read.parquet(f"{forest_run(spark, tables_dir)}/results")
 
 
-def tree_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split-count importance of each feature in the fitted boosted trees, descending."""
+def forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each feature splits a node of the fitted forest, descending."""
     from pyspark.sql import Window
 
-    imp = spark.read.parquet(f"{boosted_run(spark, tables_dir)}/importance")
+    imp = spark.read.parquet(f"{forest_run(spark, tables_dir)}/importance")
     # One row per model feature (138): the ranking window covers a fixed-size table.
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def importance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unused and weak features, top-ten share and sales-feature share of the boosted trees' importances."""
-    return metrics.importance_audit(spark.read.parquet(f"{boosted_run(spark, tables_dir)}/importance"))
+def forest_importance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unused and weak features, top-ten share and sales-feature share of the forest's importances."""
+    return metrics.importance_audit(spark.read.parquet(f"{forest_run(spark, tables_dir)}/importance"))
 
 
 __all__ = [
     "N_COMPONENTS",
-    "boosted_model_job",
     "cross_validation",
-    "importance_audit",
+    "forest_importance",
+    "forest_importance_audit",
+    "forest_model_job",
     "linear_attribution",
     "linear_model_job",
     "model_scoring",
-    "tree_importance",
 ]
 
 
@@ -213,7 +206,7 @@ def linear_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.model_comparison(lin)
 
 
-def model_search_resume(spark: SparkSession, tables_dir: str, model_keys=("linear_l2", "linear_l1", "linear_elasticnet")) -> DataFrame:
+def linear_search_resume(spark: SparkSession, tables_dir: str, model_keys=("linear_l2", "linear_l1", "linear_elasticnet")) -> DataFrame:
     """Resume the stopped search from the trial ledger: keep recorded scores, cross-validate only untried candidates."""
     from peerval.models import tuning
 

@@ -174,7 +174,7 @@ def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build():
         t = model_table(spark, tables_dir)
         values = [F.coalesce(F.nanvl(F.col(f), F.lit(0.0)), F.lit(0.0)) for f in config.FEATURES]
-        return t.select("bbl", "target_2026", "split", F.array(*values).alias("features"))
+        return t.select("bbl", "row_id", "target_2026", "split", F.array(*values).alias("features"))
 
     return stages.stage(spark, tables_dir, "training_matrix", build)
 

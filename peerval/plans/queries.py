@@ -26,8 +26,9 @@ def roll_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roll_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine list of roll lines the ingest does not keep, with the first rule each fails."""
-    return roll_source.roll_rejects(table(spark, tables_dir, "roll_lines"), table(spark, tables_dir, "roll_layout"))
+    """Quarantine list of roll lines the ingest does not keep, with the first rule each fails, written as a stage table."""
+    lines, layout = table(spark, tables_dir, "roll_lines"), table(spark, tables_dir, "roll_layout")
+    return stages.stage(spark, tables_dir, "roll_quarantine", lambda: roll_source.roll_rejects(lines, layout))
 
 
 def roll_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +170,9 @@ def value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def borough_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per borough totals and percentages of over-, fairly and undervalued records for FY2026."""
-    return reports.borough_summary(pipeline.labelled_panel(spark, tables_dir), table(spark, tables_dir, "boroughs"))
+    """Per borough totals and percentages of over-, fairly and undervalued records for FY2026, written as a stage table."""
+    boroughs = table(spark, tables_dir, "boroughs")
+    return stages.stage(spark, tables_dir, "borough_summary", lambda: reports.borough_summary(pipeline.labelled_panel(spark, tables_dir), boroughs))
 
 
 def value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +220,17 @@ def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_source.workbook_inventory(table(spark, tables_dir, "sale_rows"))
 
 
+def sales_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sales books could be read and what each gave, and which wanted columns no book has (stage).
+
+    Fails, like the load itself, when no book is readable.
+    """
+    from peerval.sources import sales as sales_source
+
+    clean = pipeline.sales(spark, tables_dir)
+    return stages.stage(spark, tables_dir, "sales_load_report", lambda: sales_source.load_report(workbook_inventory(spark, tables_dir), table(spark, tables_dir, "sale_rows"), clean))
+
+
 def sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per sales year, lot-key length distribution and NULL counts per column of the clean sales."""
     s = pipeline.sales(spark, tables_dir)
@@ -468,7 +481,7 @@ def borough_assessment_growth(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """bbl, FY2026 label and the 138 model features of every known record."""
-    return pipeline.feature_table(spark, tables_dir)
+    return pipeline.feature_table(spark, tables_dir).drop("row_id")
 
 
 # ── Splits, samples, folds and weights ─────────────────────────────────────────
@@ -481,7 +494,7 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each known record's 138 features as an array (NULL as 0), its label and its split."""
-    return pipeline.training_matrix(spark, tables_dir)
+    return pipeline.training_matrix(spark, tables_dir).drop("row_id")
 
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -663,8 +676,8 @@ def lot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("fy", "status"))).alias("status_history")
     )
     peers_ = reports.peer_comparison(labelled).groupBy("bbl").agg(
-        F.first(F.struct("value_per_sqft", "peer_size", "peer_median", "peer_p25", "peer_p75", "pct_vs_median",
-                         "band_low", "band_high", "spread"), ignorenulls=True).alias("peer_comparison")
+        F.array_sort(F.collect_list(F.struct("value_per_sqft", "peer_size", "peer_median", "peer_p25", "peer_p75", "pct_vs_median",
+                         "band_low", "band_high", "spread"))).alias("peer_comparisons")
     )
     return look.join(hist, "bbl", "left").join(status, "bbl", "left").join(peers_, "bbl", "left")
 
@@ -710,7 +723,7 @@ def diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six checks with a verdict each: tree importances, model gap, collinearity, confidence, label sanity, sales coverage."""
     from peerval.plans import model_jobs
 
-    audit = model_jobs.importance_audit(spark, tables_dir).first()
+    audit = model_jobs.forest_importance_audit(spark, tables_dir).first()
     comparison = model_jobs.linear_comparison(spark, tables_dir).collect()
     collinear = collinear_features(spark, tables_dir).count()
     scored = model_jobs.model_scoring(spark, tables_dir)

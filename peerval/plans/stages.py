@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 # Bump when a stage's logic changes, so old stage tables are not reused.
-CODE_VERSION = "2"
+CODE_VERSION = "3"
 
 PROJECT_TABLES = ("roll_lines", "roll_layout", "sale_rows", "boroughs", "lot_requests", "trial_ledger")
 
@@ -44,6 +44,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _jvm_fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isFile())
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: the cluster's checkpoint folder, else one under the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
@@ -67,7 +72,9 @@ def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
             continue
         qualified = fs.makeQualified(jpath).toString()
         total, latest = 0, 0
-        for status in fs.listStatus(jpath):
+        files = fs.listFiles(jpath, True)  # with those in partition folders
+        while files.hasNext():
+            status = files.next()
             total += int(status.getLen())
             latest = max(latest, int(status.getModificationTime()))
         parts.append(f"{qualified}:{total}:{latest}")

@@ -22,7 +22,8 @@ from peerval.functions.expr import INTEGER_PATTERN, WHITE_SPACE, strip_ws, to_do
 # Spreadsheet serial day numbers count days after this date.
 SERIAL_EPOCH = "1899-12-30"
 # Largest serial day number that still is a date (9999-12-31).
-MAX_SERIAL_DAY = 2958465
+# Serial days of 0001-01-01 and 9999-12-31, the dates that can be stored.
+MIN_SERIAL_DAY, MAX_SERIAL_DAY = -693593, 2958465
 
 
 def is_book(name: Column) -> Column:
@@ -79,7 +80,7 @@ def sale_date(c: Column) -> Column:
     days = F.floor(n)
     secs = F.round((n - days) * 86400).cast("int")
     serial = F.when(
-        (n >= 0) & (n <= MAX_SERIAL_DAY),
+        n.between(MIN_SERIAL_DAY, MAX_SERIAL_DAY),
         (
             F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days.cast("int")).cast("timestamp_ntz")
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
@@ -153,6 +154,28 @@ def workbook_inventory(rows: DataFrame) -> DataFrame:
     )
 
 
+def load_report(inventory: DataFrame, rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row per book, with its clean sales, and per wanted column, with the read books that have it.
+
+    A book without any row on its first sheet is unreadable; no book has a
+    column that all of them lack.
+    """
+    first = rows.where("sheet_no = 0").select("source_file").distinct().withColumn("_read", F.lit(True))
+    kept = clean.groupBy("source_file").agg(F.count(F.lit(1)).alias("_kept"))
+    books = inventory.where("is_book").join(first, "source_file", "left").join(kept, "source_file", "left")
+    per_book = books.select(
+        F.lit("book").alias("kind"), F.col("source_file").alias("item"),
+        F.when(F.col("_read"), "read").otherwise("unreadable").alias("status"), F.coalesce("_kept", F.lit(0)).cast("bigint").alias("total"),
+    )
+    wanted = sorted(h for h, _, _ in config.SALE_COLUMNS)
+    has = [F.count_if(F.col("_read") & ~F.array_contains("missing_columns", name)) for name in wanted]
+    totals = books.agg(F.array(*[F.struct(F.lit(name).alias("item"), n.alias("total")) for name, n in zip(wanted, has)]).alias("_all"))
+    per_column = totals.select(F.inline("_all")).select(
+        F.lit("column").alias("kind"), "item", F.when(F.col("total") > 0, "present").otherwise("absent").alias("status"), F.col("total").cast("bigint").alias("total")
+    )
+    return per_book.unionByName(per_column)
+
+
 def sales_schema() -> str:
     cols = [f"{name} {kind}" for _, name, kind in config.SALE_COLUMNS]
     return ", ".join([*cols, "source_file string", "sale_year int", "bbl string"])

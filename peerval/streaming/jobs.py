@@ -43,10 +43,13 @@ LEDGER = T.StructType(
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A Parquet table of ``tables_dir`` read as a file stream (new files are new data)."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    if stages.is_file(spark, path):  # a stream reads folders only: this file in its own
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
