@@ -161,7 +161,7 @@ class RecentResults(dict):
     words therefore stay and memory stays bounded whatever the corpus holds.
     """
 
-    def __init__(self, most: int = 250_000):
+    def __init__(self, most: int = 600_000):
         super().__init__()
         self.most, self.older = most, {}
 
