@@ -46,7 +46,7 @@ class PieceModel:
         self.letters = {piece for piece in self.ids if len(piece) == 1}
         self.pairs: dict[int, bool] = {}
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.known, self.known_parts = RecentResults(), RecentResults()
+        self.known, self.known_parts = RecentResults(400_000), RecentResults(200_000)
 
     def merge(self, text: str) -> list[str]:
         """Plain merging: join the best-scored adjacent pair, leftmost first, until none is a piece."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from peerval.llm.letters import Letters, letters, sampled, text_slices
 from peerval.llm.text import extended, positions, span_hashes
 
-SAMPLE_DOCUMENTS = 2_000  # labelled documents of either label to learn from, about
+SAMPLE_DOCUMENTS = 1_500  # labelled documents of either label to learn from, about
 SAMPLE_CHARS = 4_000  # characters read of each of them; scoring reads whole texts
 PREFIXES = (3, 4, 5, 6)  # lengths of the word beginnings that are features beside whole words
 LEAST_SHARE = 0.01  # of the toxic sample, in which a feature must occur
