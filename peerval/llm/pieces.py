@@ -27,17 +27,30 @@ KEPT_PAIRS = 1_000_000
 _NORMAL, _CONTROL, _BYTE = 1, 3, 6
 
 
-class PieceModel:
+class PieceTexts:
+    """What the ids of a SentencePiece model stand for."""
+
+    def __init__(self, model: model_format.ModelProto):
+        plain = {_NORMAL: lambda p: p.replace(SPACE, " ").encode(), _BYTE: lambda p: bytes([int(p[1:-1], 16)]), _CONTROL: lambda p: b""}
+        self.decoded = pa.array([plain.get(p.type, lambda p: b" \xe2\x81\x87 ")(p.piece) for p in model.pieces], pa.large_binary())
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The text of each id sequence, without the leading space that encoding adds."""
+        data, ends = utf8(self.decoded.take(pa.array(ids)))
+        data, bounds = data.tobytes(), ends[offsets].tolist()
+        texts = (data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:]))
+        return [text[1:] if text.startswith(" ") else text for text in texts]
+
+
+class PieceModel(PieceTexts):
     """A SentencePiece BPE model with identity normalisation, byte fallback and a leading space added to texts."""
 
-    def __init__(self, serialized: bytes):
-        model = model_format.ModelProto.FromString(serialized)
+    def __init__(self, model: model_format.ModelProto):
+        super().__init__(model)
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == _NORMAL}
         self.scores = {p.piece: p.score for p in model.pieces if p.type == _NORMAL}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
         self.pieces = [p.piece for p in model.pieces]
-        plain = {_NORMAL: lambda p: p.replace(SPACE, " ").encode(), _BYTE: lambda p: bytes([int(p[1:-1], 16)]), _CONTROL: lambda p: b""}
-        self.decoded = pa.array([plain.get(p.type, lambda p: b" \xe2\x81\x87 ")(p.piece) for p in model.pieces], pa.large_binary())
         self.endings = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             if self.merge(piece) == [piece]:  # a piece that merging never makes is never a token
@@ -46,7 +59,7 @@ class PieceModel:
         self.letters = {piece for piece in self.ids if len(piece) == 1}
         self.pairs: dict[int, bool] = {}
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.known, self.known_parts = RecentResults(400_000), RecentResults(200_000)
+        self.known, self.known_parts = RecentResults(300_000), RecentResults(150_000)
 
     def merge(self, text: str) -> list[str]:
         """Plain merging: join the best-scored adjacent pair, leftmost first, until none is a piece."""
@@ -115,13 +128,6 @@ class PieceModel:
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
         return np.frombuffer(b"".join(encoded), np.int32), np.cumsum([0, *map(len, encoded)]) // 4
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
-        """The text of each id sequence, without the leading space that encoding adds."""
-        data, ends = utf8(self.decoded.take(pa.array(ids)))
-        data, bounds = data.tobytes(), ends[offsets].tolist()
-        texts = (data[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:]))
-        return [text[1:] if text.startswith(" ") else text for text in texts]
-
 
 def words_of(text: str) -> list[str]:
     """The text with its spaces marked, cut before each run of marks; no piece crosses such a cut."""
@@ -132,12 +138,13 @@ def words_of(text: str) -> list[str]:
     return re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))
 
 
-_models: dict[int, PieceModel] = {}
+_models: dict[tuple, PieceTexts] = {}
 
 
-def _model(serialized: bytes) -> PieceModel:
-    key = hash(serialized)
-    return _models.get(key) or _models.setdefault(key, PieceModel(serialized))
+def _kept(kind: type, serialized: bytes):
+    """The worker's own ``kind`` of the model; decoding needs none of the tables for encoding."""
+    key = (kind, hash(serialized))
+    return _models.get(key) or _models.setdefault(key, kind(model_format.ModelProto.FromString(serialized)))
 
 
 def encode(docs: DataFrame, serialized: bytes, text: str = "text", into: str = "ids") -> DataFrame:
@@ -150,7 +157,7 @@ def encode(docs: DataFrame, serialized: bytes, text: str = "text", into: str = "
     docs = docs.drop(into)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(shipped.value)
+        model = _kept(PieceModel, shipped.value)
         for batch in slices(batches, text):
             ids, offsets = model.encode([t or "" for t in batch.column(text).to_pylist()])
             yield batch.append_column(into, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
@@ -164,7 +171,7 @@ def decode(docs: DataFrame, serialized: bytes, ids: str = "ids", into: str = "de
     docs = docs.drop(into)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(shipped.value)
+        model = _kept(PieceTexts, shipped.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
