@@ -58,3 +58,20 @@ def test_weights_and_majority(spark):
     assert all(abs(v - 4.0) < 1e-9 for v in w.values())
     m = sampling.majority_baseline(df).first()
     assert (m["majority_class"], m["share"], m["rows"]) == ("a", 0.5, 12)
+
+
+def test_equal_remainders_favour_the_larger_class():
+    assert sampling.split_quotas({"a": 1, "b": 1, "c": 4}, 0.2) == {"a": 0, "b": 0, "c": 2}
+
+
+def test_split_ignores_computed_columns_where_rows_have_an_id(spark):
+    df = labelled(spark, {"a": 60, "b": 30}).withColumn("row_id", F.md5("bbl"))
+    one = sampling.stratified_split(df.withColumn("computed", F.lit(0.1 + 0.2))).select("bbl", "split")
+    other = sampling.stratified_split(df.repartition(5).withColumn("computed", F.lit(0.3))).select("bbl", "split")
+    assert sorted(one.collect()) == sorted(other.collect())
+
+
+def test_nulls_count_by_their_place(spark):
+    row = spark.createDataFrame([("x", None, None, "x")], "a string, b string, c string, d string")
+    hashes = row.select(sampling.row_hash(row, 1, ["a", "b"]), sampling.row_hash(row, 1, ["c", "d"])).first()
+    assert hashes[0] != hashes[1]
