@@ -186,18 +186,18 @@ def group_benchmarks(known: DataFrame, key: str, prefix: str, with_std: bool) ->
     return keyed.groupBy(key).agg(*aggs).join(medians, key, "left")
 
 
-def with_benchmarks(known: DataFrame) -> DataFrame:
-    """Adds ZIP and building-class benchmarks and each record's ratio to its group median."""
-    zipb = group_benchmarks(known, "zip_code", "zip", True)
-    clsb = group_benchmarks(known, "bldg_class", "bldg_class", False)
-    df = known.join(zipb, "zip_code", "left").join(clsb, "bldg_class", "left")
-    t25 = z("finacttot_fy2025")
-    return df.withColumns(
-        {
-            "assess_vs_zip_median": clip(t25 / min1("zip_median_assess"), 0.0, 10.0),
-            "assess_vs_bldg_class_median": clip(t25 / min1("bldg_class_median_assess"), 0.0, 10.0),
-        }
-    )
+#: Group key -> prefix of its benchmark columns, and whether they include the deviation.
+BENCHMARKS = {"zip_code": ("zip", True), "bldg_class": ("bldg_class", False)}
+
+
+def with_benchmarks(known: DataFrame, keys: tuple[str, ...] = tuple(BENCHMARKS)) -> DataFrame:
+    """Adds the benchmarks of each key's groups and each record's ratio to its group median."""
+    df = known
+    for key in keys:
+        prefix, with_std = BENCHMARKS[key]
+        ratio = clip(z("finacttot_fy2025") / min1(f"{prefix}_median_assess"), 0.0, 10.0)
+        df = df.join(group_benchmarks(known, key, prefix, with_std), key, "left").withColumn(f"assess_vs_{prefix}_median", ratio)
+    return df
 
 
 CATEGORY_COLUMNS = (("boro", "boro_code"), ("bldg_class", "bldg_class_code"), ("zip_code", "zip_code_code"), ("zoning", "zoning_code"))

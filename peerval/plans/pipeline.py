@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.operators import binning, panel, peers, quantiles
+from peerval.operators import binning, panel, peers
 from peerval.plans import stages
 from peerval.sources import roll as roll_source
 
@@ -50,14 +50,13 @@ def eligible(panel_df: DataFrame) -> DataFrame:
 
 
 def with_row_seq(df: DataFrame) -> DataFrame:
-    """Adds ``seq``: a lot's rows numbered 1..k in the order of all their columns.
+    """Adds ``seq``, a hash of the row's raw columns that tells the rows of one lot apart.
 
-    The base year can hold several distinct rows of one lot; (bbl, seq) names
-    each row deterministically, independent of input order and partitioning.
-    The numbering comes from a range-partitioned sort with per-run offsets, so
-    even a lot with very many rows is not one task's work.
+    The base year can hold several records of a lot, all distinct; (bbl, seq)
+    names each one, independent of input order and partitioning and without a
+    shuffle. JSON names the columns, so a NULL counts by its place.
     """
-    return quantiles.with_group_row_number(df, ["bbl"], [c for c in df.columns if c != "bbl"], "seq")
+    return df.withColumn("seq", F.xxhash64(F.to_json(F.struct(*PANEL_COLUMNS))))
 
 
 def binned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -428,7 +428,7 @@ def zip_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, median and spread of FY2025 assessed value per ZIP code and each record's ratio to its ZIP median."""
     from peerval.operators import features
 
-    df = features.with_benchmarks(pipeline.known(spark, tables_dir))
+    df = features.with_benchmarks(pipeline.known(spark, tables_dir), ("zip_code",))
     return df.select("bbl", "zip_code", "zip_mean_assess", "zip_median_assess", "zip_assess_std", "assess_vs_zip_median")
 
 
@@ -436,7 +436,7 @@ def bldg_class_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and median FY2025 assessed value per building class and each record's ratio to its class median."""
     from peerval.operators import features
 
-    df = features.with_benchmarks(pipeline.known(spark, tables_dir))
+    df = features.with_benchmarks(pipeline.known(spark, tables_dir), ("bldg_class",))
     return df.select(
         "bbl", "bldg_class", "bldg_class_mean_assess", "bldg_class_median_assess", "assess_vs_bldg_class_median"
     )
@@ -637,7 +637,7 @@ def approx_peer_medians(spark: SparkSession, tables_dir: str, accuracy: int = 10
 def approx_market_bins(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """FY2025 market-value ventile bins from approximate inner edges and exact outer edges."""
     el = pipeline.eligible(pipeline.assessment_panel(spark, tables_dir))
-    plan = binning.bin_plan(el, approx_accuracy=accuracy)
+    plan = binning.bin_plan(el.select("finmkttot_fy2025"), approx_accuracy=accuracy)
     p = plan["mktval_bin"]
     return el.select("bbl", p["x"].alias("x"), binning.bin_label(p["x"], p["edges"], p["labels"]).alias("mktval_bin"))
 
