@@ -50,7 +50,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents with their token ids, and the text that the ids decode to."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    return pieces.decode(pieces.encode(docs, model), model, into="text")
+    return pieces.encode(docs, model, decoded="text")
 
 
 STAGES = [

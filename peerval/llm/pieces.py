@@ -138,31 +138,36 @@ def words_of(text: str) -> list[str]:
     return re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))
 
 
-_models: dict[tuple, PieceTexts] = {}
+def _loaded(serialized: bytes) -> model_format.ModelProto:
+    """The parsed model. Tasks load their own and free it at their end: idle workers then hold no tables or kept words."""
+    return model_format.ModelProto.FromString(serialized)
 
 
-def _kept(kind: type, serialized: bytes):
-    """The worker's own ``kind`` of the model; decoding needs none of the tables for encoding."""
-    key = (kind, hash(serialized))
-    return _models.get(key) or _models.setdefault(key, kind(model_format.ModelProto.FromString(serialized)))
-
-
-def encode(docs: DataFrame, serialized: bytes, text: str = "text", into: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, serialized: bytes, text: str = "text", into: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the ids of each whole text in the array column ``into``.
 
-    A null or empty text has no ids. An existing column of that name is
-    replaced. ``serialized`` is the content of the ``.model`` file.
+    If ``decoded`` names a column, which may be ``text`` itself, it gets the text
+    that the ids stand for. This takes one Python worker a task, while a call of
+    :func:`decode` on the result takes a second one beside it.
+
+    A null or empty text has no ids and decodes to an empty text. Existing
+    columns of the new names are replaced. ``serialized`` is the content of the
+    ``.model`` file.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(serialized)
-    docs = docs.drop(into)
+    docs = docs.drop(into, *({decoded} - {text, None}))
+    kept, new = (docs.drop(text) if decoded == text else docs), f"`{into}` array<int>"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _kept(PieceModel, shipped.value)
+        model = PieceModel(_loaded(shipped.value))
         for batch in slices(batches, text):
             ids, offsets = model.encode([t or "" for t in batch.column(text).to_pylist()])
-            yield batch.append_column(into, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
+            if decoded == text:
+                batch = batch.drop_columns([text])
+            batch = batch.append_column(into, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
+            yield batch.append_column(decoded, pa.array(model.decode(ids, offsets), pa.string())) if decoded else batch
 
-    return docs.mapInArrow(encoded, extended(docs, f"`{into}` array<int>"))
+    return docs.mapInArrow(encoded, extended(kept, f"{new}, `{decoded}` string" if decoded else new))
 
 
 def decode(docs: DataFrame, serialized: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -171,7 +176,7 @@ def decode(docs: DataFrame, serialized: bytes, ids: str = "ids", into: str = "de
     docs = docs.drop(into)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _kept(PieceTexts, shipped.value)
+        model = PieceTexts(_loaded(shipped.value))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

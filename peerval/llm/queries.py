@@ -33,7 +33,7 @@ def piece_encoding(spark: SparkSession, tables: str) -> DataFrame:
     """All documents encoded with a SentencePiece model and decoded again: sizes, and digests of ids and decoded text."""
     model = _vocabulary("piece_bpe_32k.model")
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    found = pieces.decode(pieces.encode(docs, model).drop("text"), model)
+    found = pieces.encode(docs, model, decoded="decoded")
     ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
