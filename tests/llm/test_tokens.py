@@ -43,6 +43,13 @@ def test_pieces_equal_the_library(odd, vocabulary):
         assert row.ids == ids and row.decoded == library.decode(ids)
 
 
+def test_encoding_can_replace_the_text_by_the_decoded_one(odd, vocabulary):
+    model = vocabulary("piece_bpe_32k.model")
+    both = pieces.encode(odd, model, decoded="text")
+    assert both.columns == ["doc_id", "ids", "text"]
+    assert by_id(both) == by_id(pieces.decode(pieces.encode(odd, model), model, into="text"))
+
+
 def test_token_files_round_trip(odd, vocabulary, scratch):
     content = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_str(content.decode())
