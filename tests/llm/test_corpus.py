@@ -125,6 +125,20 @@ def test_toxic_spans_and_scores(spark, docs):
     assert toxicity.score(docs, toxicity.fit(made.where("toxic = 0"))).count() == docs.count()
 
 
+def test_long_clean_documents_are_not_toxic(spark):
+    # Made-up labels: toxic documents are short and hold three vile words; long clean ones hold some late in the text.
+    draw, rows = random.Random(6), []
+    plain = lambda n: [f"{draw.choice(['ba', 'do', 'ki'])}{draw.choice(['la', 'mo', 'nu'])}" for _ in range(n)]
+    for i in range(800):
+        words = plain(4000 if i % 40 == 1 else 40)
+        for at in draw.sample(range(1000, 4000), 10) if i % 40 == 1 else draw.sample(range(40), 3) if i % 4 == 0 else ():
+            words[at] = "vile" + draw.choice("abcdefgh") * 2
+        rows.append((i, " ".join(words) + ".", int(i % 4 == 0 and i % 40 != 1)))
+    made = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(made, toxicity.fit(made.where("doc_id < 600"))).where("doc_id >= 600").collect()
+    assert all((row.toxicity >= 0.5) == bool(row.toxic) for row in found)
+
+
 def test_page_text(spark):
     article = "<article><h1>Title &amp; more</h1><p><b>One\n two<br><p>Three</p><section class='comments'><p>Nice!</p></section></article>"
     page = f"<html><head><title>x</title></head><body><nav><ul><li>Menu</ul></nav><div class=ad>Buy</div>{article}<script>var a = '</p>';</script><footer>&copy;</footer>"
