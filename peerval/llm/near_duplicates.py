@@ -232,7 +232,29 @@ def _linked_by_sets(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np
     return stars(len(sizes), linked)
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """The distinct rows with a number each in ``_node``: the id, or a hash of the row where ids are null or shared.
+
+    Such hashes are above 2^62, so that rows with an id of their own rank before them.
+    """
+    row = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    docs = docs.withColumn("_row", row)
+    shared = docs.groupBy("doc_id").agg(F.min("_row").alias("low"), F.max("_row").alias("high")).where("low <> high")
+    docs = docs.join(shared.select("doc_id", F.lit(True).alias("_shared")), "doc_id", "left")
+    node = F.when(F.col("doc_id").isNull() | F.col("_shared"), F.col("_row")).otherwise(F.col("doc_id").cast("long"))
+    return reliable_checkpoint(docs.withColumn("_node", node).drop("_row", "_shared").dropDuplicates(["_node"]))
+
+
 def deduplicated(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents of lowest id in their near-duplicate groups, with their own columns."""
-    found = groups(docs, shingle_words, percent)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The documents of lowest id in their near-duplicate groups, with their own columns.
+
+    Of repeated rows one stays. Rows without an id, and different rows that share
+    one, are documents too; in a group they rank behind those with their own id.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.where("doc_id is null or n > 1").isEmpty():
+        found = groups(docs, shingle_words, percent)
+        return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    apart = _told_apart(docs)
+    found = groups(apart, shingle_words, percent, doc_id="_node").where("doc_id = component_id")
+    return apart.join(found.select(F.col("doc_id").alias("_node")), "_node", "left_semi").select(*docs.columns)
