@@ -32,8 +32,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in some language: null texts and texts without a letter go."""
-    found = language.identify(docs, language.fit(docs))
+    """Documents in some language: null texts and texts without a letter go, also where no document has a language label."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
