@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerval.llm.letters import Letters, sampled, text_slices
+from peerval.llm.letters import Letters, sampled_each, text_slices
 from peerval.llm.text import extended, positions, runs, span_hashes
 
-SAMPLE_DOCUMENTS = 8_000  # labelled documents that a model is learned from, about
+SAMPLE_DOCUMENTS = 8_000  # labelled documents of each language that a model is learned from, about
 MOST_UNITS = 50_000  # words, and n-grams of each length, kept per language: the most frequent ones
 NGRAM_SIZES = (5, 4, 3, 2, 1)
 UNSEEN = -7.0  # log10 frequency that stands for a unit not seen in a language
@@ -42,7 +42,7 @@ def _ngrams(text: Letters, starts: np.ndarray, stops: np.ndarray, size: int) ->
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Learn from a bounded sample of the labelled documents; rows without a label or text teach nothing."""
+    """Learn from a bounded sample of each language's labelled documents; rows without a label or text teach nothing."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in text_slices(batches, "text"):
@@ -63,7 +63,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
                     })
 
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    rows = sampled(rows, key, SAMPLE_DOCUMENTS).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = sampled_each(rows, "key", SAMPLE_DOCUMENTS, "lang").select("text", "lang")
     totals = rows.mapInArrow(counted, "lang string, size int, unit long, n long").groupBy("lang", "size", "unit").agg(F.sum("n").alias("n"))
     group = Window.partitionBy("lang", "size")
     best = totals.select("*", F.row_number().over(group.orderBy(F.desc("n"), "unit")).alias("place"), F.sum("n").over(group).alias("all"))

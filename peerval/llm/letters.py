@@ -58,6 +58,12 @@ def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(every)) == 0)
 
 
+def sampled_each(rows: DataFrame, key: str, most: int, group: str) -> DataFrame:
+    """About ``most`` of the rows of each value of ``group``, or all if there are fewer; rows without a value are left out."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / most).alias("_every"))
+    return rows.join(sizes, group).where(F.pmod(F.xxhash64(key, F.lit("sample")), F.col("_every")) == 0).drop("_every")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, Letters]]:
     """Bounded slices of the batches, each with the letters of its texts."""
     for batch in slices(batches, column, 1 << 20):
