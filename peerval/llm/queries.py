@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerval.llm import decontamination, language, near_duplicates, pages, pieces, token_counts, token_files, toxicity
+from peerval.llm import decontamination, language, near_duplicates, pages, pieces, repeats, token_counts, token_files, toxicity
 from peerval.llm.text import shared_folder
 
 
@@ -88,3 +88,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of all pages."""
     found = pages.main_texts(_table(spark, tables, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of all documents when every 100-byte string that occurs earlier in the corpus goes."""
+    found = repeats.without_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"), "removed",
+    )

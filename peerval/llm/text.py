@@ -8,6 +8,7 @@ task's memory stays the same whether it holds many short texts or one long one
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,6 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     return (shared or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
+def work_table(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read again: later steps neither compute it anew nor depend on its executors."""
+    path = f"{shared_folder(df.sparkSession)}/work-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds at most ``most_bytes`` a slice, or one row."""
     for batch in batches:
@@ -118,6 +126,20 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     return mixed((sums[stops] - sums[starts]) * down[starts] + lengths * _MIX_1)
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each place on."""
+    hashes = np.zeros(len(data) - size + 1, np.uint64)
+    block = 1 << 16  # stays in the processor's cache
+    up, down = _power_tables(block + size)
+    for at in range(0, len(hashes), block):
+        part = data[at : at + block + size - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * up[: len(part)], out=sums[1:])
+        rolled = sums[size:] - sums[:-size]
+        hashes[at : at + len(rolled)] = mixed(rolled * down[: len(rolled)])
+    return hashes
+
+
 def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
     """Split each document at the bytes that ``table`` maps to 0 and hash its words as mapped."""
     folded = table[data]
@@ -171,7 +193,9 @@ class RecentResults(dict):
             self.older = dict(self)
             self.clear()
         new = []
-        for word in wanted - self.keys():
+        for word in wanted:
+            if word in self:
+                continue
             if (found := self.older.get(word)) is None:
                 new.append(word)
             else:
