@@ -10,7 +10,8 @@ equal anchors, so:
 2. a piece whose anchor no other piece has keeps its spans;
 3. what is left, the edges of repeated passages, is suffix-sorted: each task
    sorts the suffixes that begin there and passes on the first of each class of
-   equal spans, and the classes of all tasks meet by their hash.
+   equal spans. The classes of all tasks meet by their hash, first in blocks of
+   ``BLOCK`` neighbouring spans, then one by one where blocks still differ.
 
 Suffixes are compared by hashes of their beginnings: a binary search finds their
 common extension, whose next byte decides. Bytes of neighbours found equal are
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from peerval.llm.text import SLICE_BYTES, extended, rolling_hashes, runs, slices, span_hashes, utf8, work_table
 
 SPAN = 100  # bytes
+BLOCK = 8  # spans
 NO_ID = -(1 << 63)  # stands for a null document id
 _BASES = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95), np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)]
 
@@ -111,12 +113,17 @@ def first_spans(data: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
     raise ValueError("all hash bases collide on this text")
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces of concatenated documents: first span start, number of spans, hash of the anchor and of the content."""
+def placed(start: np.ndarray, anchor: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One number for a run of span starts: where it starts, how far on its anchor lies, and how many starts it has."""
+    return start << 16 | anchor << 8 | size
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """The pieces of concatenated documents: first span start, distance of the anchor, number of spans, hash of the anchor and of the content."""
     anchor = max(1, span // 3)
     width, n = span - anchor + 1, len(data) - span + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     hashes = rolling_hashes(data, anchor)
     position = np.uint64((1 << len(hashes).bit_length()) - 1)
     keys = np.full(-(-len(hashes) // width) * width, ~np.uint64(0))
@@ -134,7 +141,8 @@ def pieces(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray
     changes = np.concatenate(([True], least[1:] != least[:-1], [True]))
     first = np.flatnonzero(whole[1:-1] & (changes[:-1] | ~whole[:-2]))
     last = np.flatnonzero(whole[1:-1] & (changes[1:] | ~whole[2:]))
-    return first, last - first + 1, hashes[(least[first] & position).astype(np.int64)], span_hashes(data, first, last + span)
+    at = (least[first] & position).astype(np.int64)
+    return first, at - first, last - first + 1, hashes[at], span_hashes(data, first, last + span)
 
 
 def _ordered(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,37 +150,48 @@ def _ordered(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    """Anchor, content, document and place of each different piece of a slice; the place holds the start and the number of spans."""
+    """Anchor, content, document and place of each different piece of a slice."""
     for batch in slices(batches, "text"):
         batch = _ordered(batch)
         data, offsets = utf8(batch.column("text"))
         ids = np.asarray(batch.column("id"))
         for at in range(0, len(data), SLICE_BYTES):  # a long text comes in parts, whose spans overlap
             part = data[at : at + SLICE_BYTES + span - 1]
-            start, size, anchor, content = pieces(part, np.clip(offsets - at, 0, len(part)), span)
+            start, ahead, size, anchor, content = pieces(part, np.clip(offsets - at, 0, len(part)), span)
             row = np.searchsorted(offsets, start + at, side="right") - 1
             order = np.lexsort((content, anchor))  # stable: of equal pieces the earliest comes first
             new = np.concatenate(([True], (anchor[order][1:] != anchor[order][:-1]) | (content[order][1:] != content[order][:-1])))[: len(order)]
             keep = order[new]
-            place = (start + at - offsets[row])[keep] << 8 | size[keep]
+            place = placed(start + at - offsets[row], ahead, size)[keep]
             yield pa.record_batch({"anchor": anchor[keep].view(np.int64), "content": content[keep].view(np.int64), "id": ids[row[keep]], "place": place})
 
 
-def _edge_spans(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    """Of the spans at the given places, the first of each class of a slice with two hashes of its content."""
+def _edges(batches: Iterator[pa.RecordBatch], span: int, block: int) -> Iterator[pa.RecordBatch]:
+    """The spans at the given places without repeats within a slice, in runs of ``block`` at most, as pieces like those of :func:`_pieces`.
+
+    Blocks are counted from the anchor, so equal spans lie in equal blocks. What
+    all spans of a block have in common takes the anchor's part.
+    """
     for batch in slices(batches, "text"):
         batch = _ordered(batch)
         data, offsets = utf8(batch.column("text"))
         places, row = _places(batch.column("places"))
-        begin = (places >> 8) + offsets[row]
+        begin, size = (places >> 16) + offsets[row], places & 255
         order = np.argsort(begin)
-        starts = first_spans(data, runs(begin[order], (places & 255)[order]), span)
-        row = np.searchsorted(offsets, starts, side="right") - 1
-        halves = [span_hashes(data, starts, starts + span // 2), span_hashes(data, starts + span // 2, starts + span)]
-        yield pa.record_batch({
-            "anchor": halves[0].view(np.int64), "content": halves[1].view(np.int64),
-            "id": np.asarray(batch.column("id"))[row], "place": starts - offsets[row] << 8 | 1,
-        })
+        starts = runs(begin[order], size[order])
+        anchor = np.repeat((begin + (places >> 8 & 255))[order], size[order])
+        first = first_spans(data, starts, span)
+        anchor = anchor[np.searchsorted(starts, first)]
+        number = (anchor - first) // block
+        breaks = (np.diff(first) != 1) | (np.diff(anchor) != 0) | (np.diff(number) != 0)
+        head = np.flatnonzero(np.concatenate(([True], breaks)))[: len(first)]
+        start, stop = first[head], first[np.append(head[1:], len(first)) - 1] + span if len(first) else first
+        core = anchor[head] - number[head] * block
+        content = span_hashes(data, start, stop)
+        common = span_hashes(data, core, core - block + 1 + span if block > 1 else core + span // 2)
+        row = np.searchsorted(offsets, start, side="right") - 1
+        place = placed(start - offsets[row], anchor[head] - start, stop - start - span + 1)
+        yield pa.record_batch({"anchor": common.view(np.int64), "content": content.view(np.int64), "id": np.asarray(batch.column("id"))[row], "place": place})
 
 
 def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -206,13 +225,14 @@ def without_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", doc_i
     """
     if not 4 <= span <= 255:
         raise ValueError("span must be 4 to 255 bytes")
-    docs = docs.drop("kept", "removed")
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
-    texts = docs.select(key.alias("id"), F.col(text).alias("text"))
+    docs = docs.drop("kept", "removed")
+    keyed = docs.withColumn("_id", key)  # joined three times as it is, so that its texts are shuffled once
+    texts = docs.select(key.alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= span)
     columns = "anchor long, content long, id long, place long"
 
     def firsts(rows: DataFrame) -> DataFrame:
-        """The first row of each content, and whether its anchor has other contents too."""
+        """The first piece of each content, and whether its anchor has other contents too."""
         ordered = Window.partitionBy("anchor").orderBy("content", "id", "place")
         everywhere = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         marked = rows.withColumns({
@@ -221,17 +241,22 @@ def without_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", doc_i
         })
         return marked.where("earlier is null or earlier != content").select("id", "place", "shared")
 
-    found = work_table(firsts(texts.where(F.octet_length("text") >= span).mapInArrow(lambda b: _pieces(b, span), columns)))
-    edges = found.where("shared").groupBy("id").agg(F.collect_list("place").alias("places"))
-    classes = texts.join(edges, "id").mapInArrow(lambda b: _edge_spans(b, span), columns)
-    kept = found.where("not shared").select("id", "place").union(firsts(classes).select("id", "place"))
-    places = kept.groupBy("id").agg(F.collect_list("place").alias("_places")).withColumnRenamed("id", "_id")
+    def edges(found: DataFrame, block: int) -> DataFrame:
+        """The first pieces among those that share their anchor, cut into blocks of spans."""
+        places = found.where("shared").groupBy(F.col("id").alias("_id")).agg(F.collect_list("place").alias("_places"))
+        named = lambda b: b.select(["_id", text, "_places"]).rename_columns(["id", "text", "places"])
+        return firsts(keyed.join(places, "_id").mapInArrow(lambda batches: _edges(map(named, batches), span, block), columns))
+
+    found = work_table(firsts(texts.mapInArrow(lambda batches: _pieces(batches, span), columns)))
+    blocks = edges(found, BLOCK)
+    kept = found.where("not shared").union(blocks.where("not shared")).union(edges(blocks, 1))
+    places = kept.groupBy(F.col("id").alias("_id")).agg(F.collect_list("place").alias("_places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             data, offsets = utf8(batch.column(text))
             places, row = _places(batch.column("_places"))
-            gone = _removed(data, offsets, (places >> 8) + offsets[row], places & 255, span)
+            gone = _removed(data, offsets, (places >> 16) + offsets[row], places & 255, span)
             left = np.concatenate(([0], np.cumsum(~gone)))[offsets]
             edge = np.concatenate(([False], gone, [False]))
             inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -243,8 +268,7 @@ def without_repeats(docs: DataFrame, span: int = SPAN, text: str = "text", doc_i
             shift = np.repeat(offsets[:-1], np.diff(first))
             spans = pa.StructArray.from_arrays([pa.array(starts - shift), pa.array(stops - shift)], ["start", "stop"])
             kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(left) - 1, [None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[~gone])])
-            batch = batch.drop_columns(["_places"]).append_column("kept", kept.cast(pa.binary()))
+            batch = batch.drop_columns(["_id", "_places"]).append_column("kept", kept.cast(pa.binary()))
             yield batch.append_column("removed", pa.ListArray.from_arrays(pa.array(first, pa.int32()), spans))
 
-    joined = docs.withColumn("_id", key).join(places, "_id", "left").drop("_id")
-    return joined.mapInArrow(cut, extended(docs, "kept binary, removed array<struct<start: long, stop: long>>"))
+    return keyed.join(places, "_id", "left").mapInArrow(cut, extended(docs, "kept binary, removed array<struct<start: long, stop: long>>"))

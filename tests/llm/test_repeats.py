@@ -56,7 +56,7 @@ def test_parts_of_a_long_text_hold_each_span_once(rows):
     starts = []
     for at in range(0, 4000, 257):
         part = data[at : at + 257 + 49]
-        first, size, _, _ = repeats.pieces(part, np.array([0, len(part)]), 50)
+        first, _, size, _, _ = repeats.pieces(part, np.array([0, len(part)]), 50)
         starts += [at + f + i for f, n in zip(first, size) for i in range(n)]
     assert sorted(set(starts)) == starts == list(range(4000 - 49))
 
