@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerval.llm import decontamination, language, near_duplicates, pages, pieces, repeats, token_counts, token_files, toxicity
+from peerval.llm import decontamination, language, near_duplicates, pages, phrases, pieces, repeats, token_counts, token_files, toxicity
 from peerval.llm.text import shared_folder
 
 
@@ -98,3 +98,8 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"), "removed",
     )
+
+
+def strongest_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words of each language."""
+    return phrases.collocations(_table(spark, tables, "documents"))
