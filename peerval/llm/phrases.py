@@ -22,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerval.llm.text import byte_table, mixed, positions, runs, slices, text_hash, utf8, words, work_table
+from peerval.llm.text import byte_table, mixed, positions, runs, slices, tallied, text_hash, utf8, words, work_table
 
 ENDS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes on beyond these
 UNKNOWN = "und"  # the language of texts without one
 FILTER_BITS = 24
 TRIE_PHRASES = 1_300_000  # phrases that go to the tasks at once
-KEPT_ENTRIES = 3 << 20  # a task merges its counts when it holds so many
 _LABELS = 1 << 11  # a word is two labels, so a trie can hold 4 million words
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -65,29 +64,6 @@ def longer(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mixed(keys * _STEP + last)
 
 
-def _tally(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Rows of equal ``key`` merged, their ``n`` added."""
-    table = pa.Table.from_batches(parts).combine_chunks()
-    keys = np.asarray(table["key"].chunk(0))
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-    merged = table.take(pa.array(order[first])).combine_chunks().to_batches()[0]
-    return merged.set_column(merged.schema.get_field_index("n"), "n", pa.array(np.add.reduceat(np.asarray(table["n"].chunk(0))[order], first)))
-
-
-def _tallied(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of a task, merged as far as memory allows."""
-    held = []
-    for part in parts:
-        if part.num_rows:
-            held.append(_tally([part]))
-        if sum(p.num_rows for p in held) > KEPT_ENTRIES:
-            yield _tally(held)
-            held = []
-    if held:
-        yield _tally(held)
-
-
 def _counted_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Every word of a slice with its language; and for each language a row without a word that counts them all."""
     data, stream = word_stream(batch)
@@ -238,7 +214,7 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, text: s
     names = [f"w{i}" for i in range(longest)]
     enough = F.sum("n").alias("n")
 
-    counted = docs.mapInArrow(lambda b: _tallied(map(_counted_words, slices(b, "text"))), "key long, lang string, word string, n long")
+    counted = docs.mapInArrow(lambda b: tallied(map(_counted_words, slices(b, "text"))), "key long, lang string, word string, n long")
     words_ = work_table(counted.groupBy("key", "lang", "word").agg(enough).where((F.col("n") >= least) | F.col("word").isNull()))
     vocabulary = words_.where("word is not null")
     level = vocabulary.select("key", F.col("key").alias("w0"))
@@ -246,7 +222,7 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, text: s
     for size in range(2, longest + 1):
         known, parts = spark.sparkContext.broadcast(_filter(level)), names[:size]
         columns = ", ".join(f"{name} long" for name in ["key", *parts, "n"])
-        found = docs.mapInArrow(lambda b, size=size, known=known: _tallied(_counted_phrases(part, size, known.value) for part in slices(b, "text")), columns)
+        found = docs.mapInArrow(lambda b, size=size, known=known: tallied(_counted_phrases(part, size, known.value) for part in slices(b, "text")), columns)
         frequent = found.groupBy(*parts).agg(enough).where(F.col("n") >= least).select(*parts)
         level = work_table(frequent.mapInArrow(_keyed, ", ".join(f"{name} long" for name in ["key", *parts])))
         candidates = candidates.unionByName(level, allowMissingColumns=True)

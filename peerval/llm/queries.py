@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerval.llm import decontamination, language, near_duplicates, pages, phrases, pieces, repeats, token_counts, token_files, toxicity
-from peerval.llm.text import shared_folder
+from peerval.llm import alignment, decontamination, language, near_duplicates, pages, phrases, pieces, repeats, token_counts, token_files, toxicity
+from peerval.llm.text import shared_folder, work_table
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -103,3 +103,12 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def strongest_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 strongest collocations of two or three words of each language."""
     return phrases.collocations(_table(spark, tables, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, and how common its token pairs are in the corpus."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = alignment.align(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.with_pair_counts(work_table(found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

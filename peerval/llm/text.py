@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+TALLY_ROWS = 2 << 20  # counts that a task holds before it merges and hands them on
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -51,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
 def work_table(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read again: later steps neither compute it anew nor depend on its executors."""
     path = f"{shared_folder(df.sparkSession)}/work-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -67,6 +68,29 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = SLI
             start = stop
 
 
+def _tally(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Rows of equal ``key`` merged, their ``n`` added."""
+    table = pa.Table.from_batches(parts).combine_chunks()
+    keys = np.asarray(table["key"].chunk(0))
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
+    merged = table.take(pa.array(order[first])).combine_chunks().to_batches()[0]
+    return merged.set_column(merged.schema.get_field_index("n"), "n", pa.array(np.add.reduceat(np.asarray(table["n"].chunk(0))[order], first)))
+
+
+def tallied(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task, merged as far as memory allows."""
+    held = []
+    for part in parts:
+        if part.num_rows:
+            held.append(_tally([part]))
+        if sum(p.num_rows for p in held) > TALLY_ROWS:
+            yield _tally(held)
+            held = []
+    if held:
+        yield _tally(held)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and its row offsets into them; null rows are empty."""
     if column.null_count:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from peerval.llm import phrases
+from peerval.llm import phrases, text
 
 
 def counted(rows: list[tuple], least: int, longest: int, most: int, covered: int) -> list[tuple]:
@@ -57,7 +57,7 @@ def test_equals_a_count_of_all_phrases(spark, rows, least, longest, covered):
 
 def test_several_tries_count_as_one(spark, rows, monkeypatch):
     monkeypatch.setattr(phrases, "TRIE_PHRASES", 100)
-    monkeypatch.setattr(phrases, "KEPT_ENTRIES", 50)
+    monkeypatch.setattr(text, "TALLY_ROWS", 50)
     df = spark.createDataFrame(rows, "text string, lang string").repartition(2)
     assert sorted(map(tuple, phrases.collocations(df, 40).collect())) == counted(rows, 10, 3, 40, 50)
 
