@@ -206,16 +206,32 @@ def linear_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.model_comparison(lin)
 
 
-def linear_search_resume(spark: SparkSession, tables_dir: str, model_keys=("linear_l2", "linear_l1", "linear_elasticnet")) -> DataFrame:
-    """Resume the stopped search from the trial ledger: keep recorded scores, cross-validate only untried candidates."""
-    from peerval.models import tuning
+LINEAR_FAMILIES = ("linear_l2", "linear_l1", "linear_elasticnet")
 
-    base = stages.stage_dir(spark, tables_dir, "search")
-    result = f"{base}/result-{'-'.join(model_keys)}"
-    if stages.reuse_enabled(spark) and stages.exists(spark, f"{result}/_SUCCESS"):
-        return spark.read.parquet(result)
-    out = tuning.resume_search(
-        spark, pipeline.training_matrix(spark, tables_dir), pipeline.table(spark, tables_dir, "trial_ledger"), base, model_keys
-    )
-    out.coalesce(1).write.mode("errorifexists").parquet(result)
+
+def _search_result(spark: SparkSession, base: str, run_search) -> DataFrame:
+    """The stored result of a finished search, else that of ``run_search``, which goes on where a stopped one ended."""
+    result = f"{base}/result"
+    if not (stages.reuse_enabled(spark) and stages.exists(spark, f"{result}/_SUCCESS")):
+        base = base if stages.reuse_enabled(spark) else stages.fresh_dir(spark, "search")
+        result = f"{base}/result"
+        run_search(base).coalesce(1).write.parquet(result)
     return spark.read.parquet(result)
+
+
+def linear_search_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resume the stopped search of the linear families: keep recorded scores, cross-validate only untried candidates."""
+    from peerval.models import tuning
+
+    matrix, ledger = pipeline.training_matrix(spark, tables_dir), pipeline.table(spark, tables_dir, "trial_ledger")
+    base = stages.stage_dir(spark, tables_dir, "search_resumed")
+    return _search_result(spark, base, lambda root: tuning.search(spark, matrix, root, LINEAR_FAMILIES, ledger))
+
+
+def linear_search_forced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search the linear families anew, whatever was recorded: per family the number of candidates, the winner and the old best score."""
+    from peerval.models import tuning
+
+    matrix, ledger = pipeline.training_matrix(spark, tables_dir), pipeline.table(spark, tables_dir, "trial_ledger")
+    base = stages.stage_dir(spark, tables_dir, "search_forced")
+    return _search_result(spark, base, lambda root: tuning.forced_summary(tuning.search(spark, matrix, root, LINEAR_FAMILIES), ledger))
