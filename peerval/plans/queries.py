@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.operators import binning, peers, quantiles, reports
+from peerval.functions.expr import strip_ws
+from peerval.operators import binning, comparables, peers, quantiles, reports, revaluation
 from peerval.plans import pipeline, stages
 from peerval.sources import roll as roll_source
 
@@ -682,6 +683,23 @@ def lot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return look.join(hist, "bbl", "left").join(status, "bbl", "left").join(peers_, "bbl", "left")
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each lot looked up, the five sales of its borough and building class nearest in floor area."""
+    asked = table(spark, tables_dir, "lot_requests").select(strip_ws("bbl_text").alias("bbl")).distinct()
+    subjects = pipeline.labelled_panel(spark, tables_dir).join(asked, "bbl", "left_semi")
+    return comparables.comparable_sales(subjects, comparables.market_sales(pipeline.sales(spark, tables_dir)))
+
+
+def roll_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of each year's roll that came from new, retired, altered and revalued lots, per borough."""
+    return revaluation.roll_reconciliation(pipeline.roll(spark, tables_dir))
+
+
+def revaluation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assessed value above and below the peer median, and the total after a peer-neutral revaluation."""
+    return revaluation.revaluation_impact(peer_labels_base(spark, tables_dir), table(spark, tables_dir, "boroughs"))
+
+
 # ── Streaming jobs ─────────────────────────────────────────────────────────────
 
 
