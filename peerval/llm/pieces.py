@@ -59,6 +59,9 @@ class PieceModel(PieceTexts):
         self.letters = {piece for piece in self.ids if len(piece) == 1}
         self.pairs: dict[int, bool] = {}
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.forget_words()
+
+    def forget_words(self) -> None:
         self.known, self.known_parts = RecentResults(300_000), RecentResults(150_000)
 
     def merge(self, text: str) -> list[str]:
@@ -138,9 +141,15 @@ def words_of(text: str) -> list[str]:
     return re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))
 
 
-def _loaded(serialized: bytes) -> model_format.ModelProto:
-    """The parsed model. Tasks load their own and free it at their end: idle workers then hold no tables or kept words."""
-    return model_format.ModelProto.FromString(serialized)
+_models: dict[int, PieceModel] = {}
+
+
+def _loaded(serialized: bytes) -> PieceModel:
+    """The worker's model, with the pairs that earlier tasks have tested. Tasks forget their words, which would take most of an idle worker's memory."""
+    key = hash(serialized)
+    if key not in _models:
+        _models[key] = PieceModel(model_format.ModelProto.FromString(serialized))
+    return _models[key]
 
 
 def encode(docs: DataFrame, serialized: bytes, text: str = "text", into: str = "ids", decoded: str | None = None) -> DataFrame:
@@ -159,13 +168,14 @@ def encode(docs: DataFrame, serialized: bytes, text: str = "text", into: str = "
     kept, new = (docs.drop(text) if decoded == text else docs), f"`{into}` array<int>"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(_loaded(shipped.value))
+        model = _loaded(shipped.value)
         for batch in slices(batches, text):
             ids, offsets = model.encode([t or "" for t in batch.column(text).to_pylist()])
             if decoded == text:
                 batch = batch.drop_columns([text])
             batch = batch.append_column(into, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
             yield batch.append_column(decoded, pa.array(model.decode(ids, offsets), pa.string())) if decoded else batch
+        model.forget_words()
 
     return docs.mapInArrow(encoded, extended(kept, f"{new}, `{decoded}` string" if decoded else new))
 
@@ -176,7 +186,7 @@ def decode(docs: DataFrame, serialized: bytes, ids: str = "ids", into: str = "de
     docs = docs.drop(into)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceTexts(_loaded(shipped.value))
+        model = PieceTexts(model_format.ModelProto.FromString(shipped.value))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

@@ -46,14 +46,17 @@ FILE_BYTES = 16 << 20
 DICTIONARY_BYTES = 110 << 10
 SAMPLE_DOCUMENTS = 1_000  # about as many documents are sampled to train the dictionary
 SAMPLE_IDS = 4_096  # and so many ids at most of each
+#: A word before a mark, a line break, a space or the end; or all up to the next space.
+PARTS = re.compile(r" ?[^\W_]+(?=[.,;:!?\n ]|$)| ?[^ ]+| ")
 NO_ID = -(1 << 63)  # stands for a null document id
 
 
 class ByteEncoder:
     """The tokenizers library's ids of whole texts, asked once for each word and kept.
 
-    Byte-level vocabularies never join a space to what comes before it, so a
-    text in which white space only stands singly is encoded word by word.
+    Byte-level vocabularies never join a space to what comes before it, nor a
+    mark to letters or digits, so a text in which white space only stands singly
+    is encoded word by word, with the marks behind words on their own.
     """
 
     def __init__(self, vocabulary: bytes, special: bool = True):
@@ -70,7 +73,7 @@ class ByteEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         whole = [i for i, text in enumerate(texts) if re.search(r"\s\s", text)]
-        split = [re.findall(r" ?[^ ]+| ", text) for text in texts]
+        split = [PARTS.findall(text) for text in texts]
         for i in whole:
             split[i] = []
         new = self.known.missing({word for words in split for word in words})

@@ -204,7 +204,7 @@ def _learned_field(texts: list[str | None], label: np.ndarray, features: np.ndar
 
 def learned(texts: list[str | None], label: np.ndarray) -> ToxicityModel:
     """The model of labelled texts: 1 for toxic, 0 for others."""
-    share = (label.sum() + 0.5) / (len(label) + 1)
+    share = (label.sum() + 0.5) / (len(label) + 2)  # without labels a document is rather not toxic
     start = float(np.log(share / (1 - share)))
     empty = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -3.0, np.zeros((2, 2)), 0.0, start, 0.0)
     if label.min(initial=1) == label.max(initial=0):
