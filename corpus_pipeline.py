@@ -24,11 +24,24 @@ from peerval.llm import decontamination, language, near_duplicates, pieces, toxi
 from peerval.llm.text import shared_folder
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id, text and language in one, so that no operator's own columns clash with them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "lang")]
+    return docs.select("doc_id", "text", "lang", F.struct(*others).alias("_others")) if others else docs
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows that an operator kept of ``_aside(docs)``, with the columns of ``docs``."""
+    return found.select(*(c if c in ("doc_id", "text", "lang") else F.col("_others").getField(c).alias(c) for c in docs.columns))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents less likely toxic than not, judged by a model learned from the labelled ones among them."""
+    """Documents less likely toxic than not, judged by a model learned from the labelled ones among them; all, if they teach nothing."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    if not len(model.features):
+        return docs
+    return _restored(toxicity.score(_aside(docs), model).where("toxicity < 0.5"), docs)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,8 +49,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    found = language.identify(_aside(docs), model)
+    return _restored(found.where(F.col("lang_pred") != language.UNDETERMINED), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -47,7 +60,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that repeat no ten words in a row of a benchmark text."""
-    return decontamination.without_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return _restored(decontamination.without_passages(_aside(docs), spark.read.parquet(f"{tables}/benchmark.parquet")), docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
