@@ -92,6 +92,13 @@ def classify_lines(lines: DataFrame, layout: DataFrame) -> DataFrame:
     )
 
 
+def is_property(pos: dict[str, int]) -> Column:
+    """Whether a line is a property record with a complete lot key, whatever its width and year."""
+    rectype = strip_ws(field(pos, config.RECTYPE_FIELD))
+    keys = [to_long(field(pos, name)).isNotNull() for name in ("BORO", "BLOCK", "LOT")]
+    return F.coalesce(rectype == config.PROPERTY_RECTYPE, F.lit(False)) & keys[0] & keys[1] & keys[2]
+
+
 def clean_columns(pos: dict[str, int]) -> list[Column]:
     """The 27 clean roll columns, parsed from the fields of a passing line."""
     types = dict(config.ROLL_COLUMNS)
@@ -121,6 +128,34 @@ def clean_roll(lines: DataFrame, layout: DataFrame) -> DataFrame:
     return classify_lines(lines, layout).where(F.col("reason").isNull()).select(*clean_columns(pos))
 
 
+def parsed_records(lines: DataFrame, layout: DataFrame) -> DataFrame:
+    """Property records of ``lines`` as clean roll columns, with their file and field count.
+
+    The rules that need other lines (a file's width, a year's second class
+    file, repeats) are left to ``roll_of_records``, so lines can be parsed
+    once, as they arrive.
+    """
+    pos = layout_positions(layout)
+    return with_file_facts(lines).where(is_property(pos)).select(*clean_columns(pos), "source_file", "n_fields")
+
+
+def file_marks(lines: DataFrame) -> DataFrame:
+    """Per file that ``lines`` touch: fiscal year, class file, and its width if its first line is among them."""
+    width = F.when(F.col("line_no") == 1, F.size(F.split(F.decode(F.col("line"), "ISO-8859-1"), "\t", -1)))
+    return with_file_names(lines).groupBy("source_file", "fy", "class_file").agg(F.max(width).alias("width"))
+
+
+def roll_of_records(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """The clean roll of parsed records: those of processable years, no wider than their file allows, without repeats.
+
+    ``marks`` may hold several rows a file, one for each time that lines of it arrived.
+    """
+    widths = marks.groupBy("source_file", "fy").agg(F.max("width").alias("width"))
+    allowed = widths.join(processable_years(marks).where("processed"), "fy").select("source_file", "width")
+    fits = F.coalesce(F.col("n_fields") <= F.col("width") + config.MAX_EXTRA_FIELDS, F.lit(True))
+    return distinct_roll(records.join(allowed, "source_file").where(fits).select(*[n for n, _ in config.ROLL_COLUMNS]))
+
+
 def distinct_roll(clean: DataFrame) -> DataFrame:
     """Distinct rows, sorted by (fiscal_year, bbl) within each partition.
 
@@ -151,17 +186,7 @@ def roll_inventory(lines: DataFrame, layout: DataFrame) -> DataFrame:
     """
     pos = layout_positions(layout)
     classified = classify_lines(lines, layout)
-    rectype = strip_ws(field(pos, config.RECTYPE_FIELD))
-    key_ok = (
-        to_long(field(pos, "BORO")).isNotNull()
-        & to_long(field(pos, "BLOCK")).isNotNull()
-        & to_long(field(pos, "LOT")).isNotNull()
-    )
-    record_ok = (
-        ~F.coalesce(F.col("n_fields") > F.col("width") + config.MAX_EXTRA_FIELDS, F.lit(False))
-        & F.coalesce(rectype == config.PROPERTY_RECTYPE, F.lit(False))
-        & key_ok
-    )
+    record_ok = ~F.coalesce(F.col("n_fields") > F.col("width") + config.MAX_EXTRA_FIELDS, F.lit(False)) & is_property(pos)
     return classified.groupBy("source_file").agg(
         F.first("fy", ignorenulls=True).alias("fiscal_year"),
         F.first("class_file", ignorenulls=True).alias("class_file"),

@@ -3,20 +3,20 @@
 The lookup is a stream-static left join appended to a Parquet sink; the
 sink's log and the query checkpoint give exactly-once answers across restarts.
 
-The roll ingest and the sale aggregates need rows that may arrive in later
-batches (a file's first line, a year's second class file, a book's header
-row), so each micro-batch (``foreachBatch``):
-
-1. lands its raw rows in a batch folder;
-2. recomputes, from every landed row, only the keys the batch touched
-   (fiscal years for the roll, lots for the sales) with the batch operators;
-3. writes those keys' new version to a batch folder and records it in a
-   ledger, written last.
-
-The current result is, per key, its latest recorded version. A batch that is
-replayed after a failure writes a new folder and its ledger entry supersedes
-nothing it should not, because versions are ordered by batch id, so the final
-state always equals the batch job over all rows. Nothing is deleted.
+The roll ingest parses each line once, in the micro-batch (``foreachBatch``) that
+brings it, and never reads it again as text. What depends on lines of other batches
+(a file's width, a year's second class file, repeats) is settled when the arrived lines
+are used up: the fiscal years touched since then are put together from the parsed
+records and written as new versions.
+
+The sale aggregates need rows that may arrive in later batches (a book's header row), so
+each micro-batch lands its rows and recomputes, from every landed row of the books it
+touched, the lots in them.
+
+A ledger, written last, records each write. The current result is, per key, its latest
+recorded version. A batch that is replayed after a failure writes a new folder, of which
+the first recorded one counts, so the final state always equals the batch job over all
+rows. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -78,24 +78,19 @@ def recorded_paths(spark: SparkSession, root: str, kind: str) -> list[tuple[int,
     return [(int(r["batch_id"]), r["path"]) for r in rows]
 
 
-def read_all(spark: SparkSession, root: str, kind: str, schema=None) -> DataFrame | None:
-    paths = recorded_paths(spark, root, kind)
+def read_all(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
+    """All recorded writes of ``kind`` as one scan, each row with the ``_batch`` that wrote it."""
+    paths = [p for _, p in recorded_paths(spark, root, kind)]
     if not paths:
         return None
-    parts = [spark.read.parquet(p).withColumn("_batch", F.lit(b)) for b, p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    batch = F.regexp_extract(F.col("_metadata.file_path"), "/b([0-9]{10})-[0-9a-f]{8}/[^/]*$", 1).cast("long")
+    return spark.read.parquet(*paths).withColumn("_batch", batch)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, kind: str, partition_by: str | None = None) -> str:
+def write_batch(df: DataFrame, root: str, batch_id: int, kind: str) -> str:
     spark = df.sparkSession
     path = f"{root}/{kind}/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     record(spark, root, batch_id, kind, path)
     return path
 
@@ -123,42 +118,50 @@ def run_available(stream: DataFrame, root: str, handler) -> None:
 def roll_stream_ingest(spark: SparkSession, lines: DataFrame, layout: DataFrame, root: str) -> DataFrame:
     """Ingest a stream of roll lines; the current clean roll (per fiscal year, latest version) is returned.
 
-    Each batch lands its lines, then re-ingests the fiscal years it touched
-    from all landed lines of those years (file widths and class files of a
-    year are all in them), and records the years' new versions.
+    A batch parses its own lines and notes which files they belong to. Once no
+    more lines wait, ``publish_years`` writes the touched fiscal years anew.
     """
     from peerval.sources import roll as roll_source
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_batch(batch, root, batch_id, "landed")
-        landed = read_all(spark, root, "landed").drop("_batch")
-        fy = F.regexp_extract("source_file", roll_source.YEAR_PATTERN, 1).try_cast("int")
-        touched = [r["fy"] for r in batch.select(fy.alias("fy")).distinct().collect() if r["fy"] is not None]
-        if not touched:
-            return
-        year_lines = landed.where(fy.isin(touched))
-        clean = roll_source.distinct_roll(roll_source.clean_roll(year_lines, layout))
-        # A touched year whose rows are all gone (not yet processable) gets an empty version.
-        markers = spark.createDataFrame([(f"FY{y}",) for y in touched], "fiscal_year string")
-        write_batch(markers, root, batch_id, "years")
-        write_batch(clean, root, batch_id, "roll")
+        # Sorted by year, so that a year's records are read without most of the others.
+        write_batch(roll_source.parsed_records(batch, layout).sortWithinPartitions("fiscal_year"), root, batch_id, "records")
+        write_batch(roll_source.file_marks(batch), root, batch_id, "marks")
 
     run_available(lines, root, handle)
+    publish_years(spark, root)
     return current_roll(spark, root)
 
 
+def publish_years(spark: SparkSession, root: str) -> None:
+    """Write new versions of the fiscal years that batches have touched since the last time."""
+    from peerval.sources import roll as roll_source
+
+    marks = read_all(spark, root, "marks")
+    if marks is None:
+        return
+    newest = recorded_paths(spark, root, "marks")[-1][0]
+    published = max((b for b, _ in recorded_paths(spark, root, "years")), default=-1)
+    if newest <= published:
+        return
+    touched = [r["fy"] for r in marks.where((F.col("_batch") > published) & F.col("fy").isNotNull()).select("fy").distinct().collect()]
+    years = [f"FY{y}" for y in touched]
+    records = read_all(spark, root, "records").where(F.col("fiscal_year").isin(years))
+    write_batch(roll_source.roll_of_records(records, marks.where(F.col("fy").isin(touched))), root, newest, "roll")
+    # Written last: until then readers see the years' earlier versions. A year that is not yet complete has no rows.
+    write_batch(spark.createDataFrame([(y,) for y in years], "fiscal_year string"), root, newest, "years")
+
+
 def current_roll(spark: SparkSession, root: str) -> DataFrame:
+    """The published rows of every fiscal year, each from its latest version."""
     from peerval.sources import roll as roll_source
 
     names = [n for n, _ in config.ROLL_COLUMNS]
     years = read_all(spark, root, "years")
-    rolls = read_all(spark, root, "roll")
-    if years is None or rolls is None:
+    if years is None:
         return spark.createDataFrame([], roll_source.roll_schema())
     latest = years.groupBy("fiscal_year").agg(F.max("_batch").alias("_batch"))
-    return rolls.join(latest, ["fiscal_year", "_batch"]).select(*names)
+    return read_all(spark, root, "roll").join(latest, ["fiscal_year", "_batch"]).select(*names)
 
 
 # ── Sale aggregates as a stream ────────────────────────────────────────────────

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from peerval import config
 from peerval.operators import reports, sales_stats
 from peerval.sources import roll as roll_source
 from peerval.sources import sales as sales_source
@@ -38,6 +39,37 @@ def test_roll_stream_equals_batch_with_restart(spark, small_dir, scratch):
     assert Counter(tuple(r) for r in out.collect()) == batch
 
 
+def roll_line(boro, lot, width):
+    """A made-up roll record: record type, borough, block and lot, filled up to ``width`` fields."""
+    return ("\t".join(["1", str(boro), "7", str(lot)] + ["9"] * (width - 4))).encode("latin-1")
+
+
+def test_roll_stream_parses_a_line_once(spark, small_dir, scratch, monkeypatch):
+    """Late first lines, late class files and repeats count, though no batch sees another batch's lines."""
+    names = ["RECTYPE", "BORO", "BLOCK", "LOT", *(n for n in sorted(set(config.ROLL_FIELDS.values())) if n not in ("BORO", "BLOCK", "LOT"))]
+    layout = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "field_name string, field_index int")
+    size = len(names)
+    arrivals = [
+        # The wide line fits or not only once the first line of its file is known.
+        [("fy2021_tc1_001.txt", 2, roll_line(1, 5, size + 21)), ("fy2021_tc1_001.txt", 3, roll_line(1, 6, size))],
+        [("fy2021_tc1_001.txt", 1, roll_line(1, 4, size)), ("fy2022_tc1_001.txt", 1, roll_line(1, 4, size))],
+        [("fy2021_tc234_001.txt", 1, roll_line(1, 6, size)), ("fy2021_tc234_001.txt", 2, roll_line(2, 8, size)), (None, 1, None)],
+    ]
+    seen = []
+    parse = roll_source.parsed_records
+    monkeypatch.setattr(roll_source, "parsed_records", lambda lines, lay: (seen.append(lines.count()), parse(lines, lay))[1])
+    schema, everything = "source_file string, line_no long, line binary", []
+    for i, rows in enumerate(arrivals):
+        everything += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/a{i}")
+        out = streams.roll_stream_ingest(spark, stream_of(spark, f"{scratch}/in", spark.createDataFrame([], schema).schema), layout, f"{scratch}/state")
+        lines = spark.createDataFrame(everything, schema)
+        batch = roll_source.distinct_roll(roll_source.clean_roll(lines, layout))
+        assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in batch.collect())
+    assert seen == [2, 2, 3]
+    assert sorted(r["bbl"] for r in out.collect()) == ["1000070004", "1000070006", "2000070008"]
+
+
 def test_sale_stream_equals_batch(spark, small_dir, scratch):
     rows = spark.read.parquet(f"{small_dir}/sale_rows.parquet")
     batch = {tuple(r) for r in sales_stats.sale_aggregates(sales_source.clean_sales(rows)).drop("sale_price_trend").collect()}
