@@ -164,9 +164,9 @@ def cap_flag_column(lo: float = 0.04, hi: float = 0.07) -> Column:
     return F.when(F.col(f"assess_yoy_fy{y}").between(lo, hi), 1).otherwise(0).cast("int")
 
 
-def with_row_features(known: DataFrame) -> DataFrame:
+def with_row_features(known: DataFrame, as_of: int = config.BASE_YEAR) -> DataFrame:
     """All per-row features, layered so each layer reads the one before (no withColumn loops)."""
-    df = known.withColumns(structure_columns())
+    df = known.withColumns(structure_columns(as_of))
     df = df.withColumns({**snapshot_columns(), **log_history_columns(), **yoy_columns(), **trend_columns(),
                          **projection_columns(), **cumulative_columns(), **area_history_columns(),
                          **consistency_columns()})
@@ -203,6 +203,10 @@ def with_benchmarks(known: DataFrame, keys: tuple[str, ...] = tuple(BENCHMARKS))
 CATEGORY_COLUMNS = (("boro", "boro_code"), ("bldg_class", "bldg_class_code"), ("zip_code", "zip_code_code"), ("zoning", "zoning_code"))
 
 
+#: Code of a category that the dictionary does not hold.
+UNSEEN = -1
+
+
 def category_text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("Unknown"))
 
@@ -223,33 +227,38 @@ def category_dictionary(known: DataFrame) -> DataFrame:
 
 
 def with_category_codes(known: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Adds each category's code in ``dictionary``; ``UNSEEN`` for one that it lacks."""
     df = known
     for c, code_name in CATEGORY_COLUMNS:
         d = dictionary.where(F.col("column_name") == c).select(
             F.col("category").alias(f"_{c}_text"), F.col("code").alias(code_name)
         )
         df = df.withColumn(f"_{c}_text", category_text(c)).join(d, f"_{c}_text", "left").drop(f"_{c}_text")
+        df = df.withColumn(code_name, F.coalesce(code_name, F.lit(UNSEEN)))
     return df
 
 
-def feature_table(known: DataFrame, sale_aggs: DataFrame | None) -> DataFrame:
+def feature_table(
+    known: DataFrame, sale_aggs: DataFrame | None, as_of: int = config.BASE_YEAR, categories: DataFrame | None = None
+) -> DataFrame:
     """bbl, row_id, target_2026 and the 138 features in model order, one row per known record.
 
     ``row_id`` is a hash of the record's raw columns: what samples and splits
     know it by.
 
     ``sale_aggs`` is the per-lot sale aggregate; without it the sales
-    features are zero.
+    features are zero. Ages count up to ``as_of``. ``categories`` is the
+    dictionary that a model learned with; without it the records' own is taken.
     """
     from peerval.operators.sales_stats import sale_features
 
     history = {history_column(m, y) for y in config.HISTORY_YEARS for m in config.MEASURES}
     raw = [c for c in known.columns if c in history or c in dict(config.ROLL_COLUMNS)]
-    df = with_row_features(known.withColumn("row_id", F.md5(F.to_json(F.struct(*raw)))))
+    df = with_row_features(known.withColumn("row_id", F.md5(F.to_json(F.struct(*raw)))), as_of)
     df = with_benchmarks(df)
-    df = with_category_codes(df, category_dictionary(known))
+    df = with_category_codes(df, category_dictionary(known) if categories is None else categories)
     if sale_aggs is not None:
-        df = sale_features(df, sale_aggs)
+        df = sale_features(df, sale_aggs, as_of)
     cols = []
     for f in config.FEATURES:
         if f in df.columns:

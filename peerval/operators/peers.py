@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerval import config
@@ -59,10 +59,12 @@ def classify_peers(
     levels=config.PEER_LEVELS,
     prefix: tuple[str, ...] = (),
     threshold: float = config.THRESHOLD,
-    min_size: int = config.MIN_GROUP_SIZE,
+    min_size: int | Column = config.MIN_GROUP_SIZE,
 ) -> DataFrame:
     """All input rows with ``status``, ``peer_level``, ``peer_size`` and ``peer_median``.
 
+    ``min_size`` may be a column that is the same throughout a group.
+
     Rows with NULL ``value`` and rows no level resolves are ``unknown`` with
     NULL peer columns.
     """

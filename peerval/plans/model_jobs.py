@@ -155,6 +155,26 @@ def model_scoring(spark: SparkSession, tables_dir: str, model: str = "linear_l2"
     )
 
 
+def label_forecast(spark: SparkSession, tables_dir: str, model: str = "linear_l2") -> DataFrame:
+    """Next year's label of every known record, by a saved model and the features moved forward one year (stage)."""
+
+    def build():
+        scored = LinearValuationModel.load(f"{linear_run(spark, tables_dir)}/models/{model}").transform(
+            pipeline.forecast_matrix(spark, tables_dir)
+        )
+        return scored.select(
+            "bbl",
+            F.lit(model).alias("model"),
+            F.col("target_2026").alias("status_2026"),
+            F.col("prediction").alias("forecast_2027"),
+            "p_undervalued",
+            "p_fairly_valued",
+            "p_overvalued",
+        )
+
+    return stages.stage(spark, tables_dir, f"forecast_{model}", build)
+
+
 def linear_attribution(spark: SparkSession, tables_dir: str, model: str = "linear_l2", top: int = 20) -> DataFrame:
     """Top features per label by absolute weight, component weights mapped back through the loadings."""
     m = LinearValuationModel.load(f"{linear_run(spark, tables_dir)}/models/{model}")
@@ -194,6 +214,7 @@ __all__ = [
     "forest_importance",
     "forest_importance_audit",
     "forest_model_job",
+    "label_forecast",
     "linear_attribution",
     "linear_model_job",
     "model_scoring",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
+from peerval.functions.expr import strip_ws
 from peerval.operators import binning, panel, peers
 from peerval.plans import stages
 from peerval.sources import roll as roll_source
@@ -167,17 +168,72 @@ def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feature_array():
+    """The 138 feature columns as one array, NULL and NaN as 0."""
+    return F.array(*[F.coalesce(F.nanvl(F.col(f), F.lit(0.0)), F.lit(0.0)) for f in config.FEATURES])
+
+
 def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """bbl, target_2026, split and the 138 features as one array, NULL and NaN as 0 (stage, reused by every fit)."""
 
     def build():
         t = model_table(spark, tables_dir)
-        values = [F.coalesce(F.nanvl(F.col(f), F.lit(0.0)), F.lit(0.0)) for f in config.FEATURES]
-        return t.select("bbl", "row_id", "target_2026", "split", F.array(*values).alias("features"))
+        return t.select("bbl", "row_id", "target_2026", "split", feature_array().alias("features"))
 
     return stages.stage(spark, tables_dir, "training_matrix", build)
 
 
+def categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category codes that models learn with (stage)."""
+    from peerval.operators import features
+
+    return stages.stage(spark, tables_dir, "categories", lambda: features.category_dictionary(known(spark, tables_dir)))
+
+
+def forecast_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bbl, target_2026 and the 138 features of every known record for FY2027: all years one later, codes as learned (stage)."""
+    from peerval.operators import features, forecast, sales_stats
+
+    def build():
+        sold = sales_stats.sale_aggregates(sales(spark, tables_dir), cutoff=config.SALE_CUTOFF_YEAR + 1)
+        moved = forecast.year_later(known(spark, tables_dir))
+        table = features.feature_table(moved, sold, config.BASE_YEAR + 1, categories(spark, tables_dir))
+        return table.select("bbl", "target_2026", feature_array().alias("features"))
+
+    return stages.stage(spark, tables_dir, "forecast_matrix", build)
+
+
+def labels_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The FY2026 label of every record as first given, in the order of its peer groups (stage)."""
+    return stages.stage(
+        spark,
+        tables_dir,
+        "labels_before",
+        lambda: peer_results(spark, tables_dir)
+        .where(F.col("fy") == config.BASE_YEAR)
+        .drop("fy")
+        .sortWithinPartitions("boro", "bldg_class"),
+    )
+
+
+def corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(bbl, seq, new_v) of the records asked for in lookups: their prior-year value takes the place of the assessed one."""
+    asked = table(spark, tables_dir, "lot_requests").select(strip_ws("bbl_text").alias("bbl")).distinct()
+    value = F.when(F.col("pyacttot") > 0, F.col("pyacttot") / F.col("gross_sqft"))
+    return binned(spark, tables_dir).join(asked, "bbl", "left_semi").select("bbl", "seq", value.alias("new_v"))
+
+
+def refreshed_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The FY2026 labels after the corrections, with the earlier ones as ``old_*`` (stage)."""
+    from peerval.operators import relabel
+
+    def build():
+        labels = labels_before(spark, tables_dir)
+        return relabel.refreshed(labels, relabel.relabelled(labels, corrections(spark, tables_dir)))
+
+    return stages.stage(spark, tables_dir, "labels_refreshed", build)
+
+
 def stand_in_predictions(spark: SparkSession, tables_dir: str, years=(2025, 2024)) -> DataFrame:
     """(model, truth, prediction): each history year's status as a stand-in model of the FY2026 label.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerval import config
 from peerval.functions.expr import strip_ws
-from peerval.operators import binning, comparables, peers, quantiles, reports, revaluation
+from peerval.operators import binning, comparables, forecast, label_studies, peers, quantiles, relabel, reports, revaluation
 from peerval.plans import pipeline, stages
 from peerval.sources import roll as roll_source
 
@@ -150,6 +150,37 @@ def peer_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ── Reports over the labelled panel ────────────────────────────────────────────
 
 
+def status_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each record has stayed over-, under- or fairly valued without a break, and which spells still last."""
+    return label_studies.status_spells(pipeline.peer_results(spark, tables_dir))
+
+
+def label_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FY2026 label counts for sixteen pairs of valuation threshold and least peer group size."""
+    return label_studies.label_sensitivity(pipeline.yearly_values(pipeline.binned(spark, tables_dir), (config.BASE_YEAR,)).drop("fy"))
+
+
+def label_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose FY2026 label, peer level, group size or median changes when the lots looked up are corrected."""
+    changed = relabel.label_changes(pipeline.refreshed_labels(spark, tables_dir))
+    corrected = pipeline.corrections(spark, tables_dir).select("bbl", "seq", F.lit(True).alias("corrected"))
+    return changed.join(corrected, ["bbl", "seq"], "left").select(
+        "bbl",
+        F.coalesce("corrected", F.lit(False)).alias("corrected"),
+        "old_status",
+        F.col("status").alias("new_status"),
+        F.col("old_peer_level").alias("old_level"),
+        F.col("peer_level").alias("new_level"),
+        F.col("old_peer_median").alias("old_median"),
+        F.col("peer_median").alias("new_median"),
+    )
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model feature has moved between the year the models learned from and the next."""
+    return forecast.feature_drift(pipeline.training_matrix(spark, tables_dir), pipeline.forecast_matrix(spark, tables_dir))
+
+
 def label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and percentage of records per FY2026 label, unknown included in the denominator."""
     return reports.label_totals(pipeline.labelled_panel(spark, tables_dir))
