@@ -19,6 +19,7 @@ from peerval.models import forest
 from peerval.models.linear import N_COMPONENTS, VARIANTS, LinearValuationModel, params_json
 from peerval.operators import metrics, sampling
 from peerval.plans import pipeline, stages
+from peerval.sources import csv_tables
 
 REPORT_FOLDS = 10
 REPORT_SEED = 99
@@ -175,6 +176,50 @@ def label_forecast(spark: SparkSession, tables_dir: str, model: str = "linear_l2
     return stages.stage(spark, tables_dir, f"forecast_{model}", build)
 
 
+def run_result_tables(spark: SparkSession, tables_dir: str, run: str) -> None:
+    """Write the results of the linear models and the forest as CSV tables, then list them as read back."""
+    linear = linear_run(spark, tables_dir)
+    scores = {"test_accuracy": "Test Accuracy", "test_f1_macro": "Test F1 Macro", "test_f1_weighted": "Test F1 Weighted",
+              "cv_f1_macro_mean": "CV F1 Macro", "cv_f1_macro_std": "CV F1 Std"}
+    # All of these tables have one row per model, component or feature, so one sorted file each.
+    results = spark.read.parquet(f"{linear}/results").repartition(1).sortWithinPartitions(F.desc("test_f1_macro"), "model")
+    tables = {
+        "linear_model_results": results.select(
+            F.col("model").alias("Model"), *[F.round(c, 4).alias(n) for c, n in scores.items()], F.col("params_json").alias("Best Params")
+        )
+    }
+    variance = spark.read.parquet(f"{linear}/explained_variance")
+    labels = sorted(config.LABELS)
+    for name in VARIANTS:
+        weights = LinearValuationModel.load(f"{linear}/models/{name}").attribution()
+        rows = [(f, *[float(weights[config.LABELS.index(c)][j]) for c in labels]) for j, f in enumerate(config.FEATURES)]
+        tables[f"{name}_coefficients"] = spark.createDataFrame(rows, "feature string, " + ", ".join(f"{c} double" for c in labels)).coalesce(1)
+        tables[f"{name}_pca_explained_variance"] = (
+            variance.where(F.col("model") == name)
+            .select((F.col("component") - 1).alias("component"), "explained_variance_ratio")
+            .repartition(1)
+            .sortWithinPartitions("component")
+        )
+    importance = spark.read.parquet(f"{forest_run(spark, tables_dir)}/importance")
+    tables["feature_importance"] = (
+        importance.select(F.col("feature").alias("Feature"), F.col("importance").alias("Importance"))
+        .repartition(1)
+        .sortWithinPartitions(F.desc("Importance"), "Feature")
+    )
+    written = []
+    for name, table in tables.items():
+        csv_tables.write_csv(table, f"{run}/{name}")
+        back = csv_tables.read_csv(spark, f"{run}/{name}")
+        written.append((name, back.columns, back.count()))
+    spark.createDataFrame(written, "table_name string, columns array<string>, rows long").coalesce(1).write.parquet(f"{run}/results")
+
+
+def model_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish scores, coefficients, explained variance and the forest's feature importance as CSV; one row per table."""
+    run = job_run(spark, tables_dir, "result_tables", lambda run: run_result_tables(spark, tables_dir, run))
+    return spark.read.parquet(f"{run}/results")
+
+
 def linear_attribution(spark: SparkSession, tables_dir: str, model: str = "linear_l2", top: int = 20) -> DataFrame:
     """Top features per label by absolute weight, component weights mapped back through the loadings."""
     m = LinearValuationModel.load(f"{linear_run(spark, tables_dir)}/models/{model}")
@@ -217,6 +262,7 @@ __all__ = [
     "label_forecast",
     "linear_attribution",
     "linear_model_job",
+    "model_result_tables",
     "model_scoring",
 ]
 
