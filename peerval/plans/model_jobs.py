@@ -72,24 +72,19 @@ def cross_validate(train: DataFrame, name: str, k: int, seed: int, parallelism:
     return out
 
 
-def run_linear_job(spark: SparkSession, tables_dir: str, run: str) -> None:
+def run_linear_models(spark: SparkSession, tables_dir: str, run: str) -> None:
+    """Fit and save the three linear models, with their test scores and principal components."""
     mat = pipeline.training_matrix(spark, tables_dir)
     train = mat.where(F.col("split") == "train").persist()
     test = mat.where(F.col("split") == "test")
-    report_rows = sampling.stratified_sample(train, REPORT_SAMPLE, seed=REPORT_SEED).persist()
-    results, folds, coefs, variance = [], [], [], []
+    # The penalties differ, the standardiser and the projection do not.
+    parts = LinearValuationModel.components(train)
+    results, coefs, variance = [], [], []
     for name, v in VARIANTS.items():
-        model = LinearValuationModel.fit(train, v["alpha"], v["l1_ratio"])
+        model = LinearValuationModel.fit_components(*parts, v["alpha"], v["l1_ratio"])
         model.save(f"{run}/models/{name}")
         m = metrics.classification_metrics(predictions_of(model.transform(test), name)).first()
-        cv = cross_validate(report_rows, name, REPORT_FOLDS, REPORT_SEED)
-        folds.extend(cv)
-        scores = [s for _, _, s in cv]
-        mean = sum(scores) / len(scores)
-        std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5
-        results.append(
-            (name, params_json(name), float(m["accuracy"]), float(m["f1_macro"]), float(m["f1_weighted"]), mean, std)
-        )
+        results.append((name, params_json(name), float(m["accuracy"]), float(m["f1_macro"]), float(m["f1_weighted"])))
         cm = model.lr.coefficientMatrix.toArray()
         for ci, label in enumerate(config.LABELS):
             for j in range(cm.shape[1]):
@@ -98,8 +93,6 @@ def run_linear_job(spark: SparkSession, tables_dir: str, run: str) -> None:
         for j, r in enumerate(ev):
             variance.append((name, j + 1, float(r)))
     train.unpersist()
-    report_rows.unpersist()
-    spark.createDataFrame(folds, "model string, fold int, f1_macro double").coalesce(1).write.parquet(f"{run}/cv_folds")
     spark.createDataFrame(coefs, "model string, label string, component int, coefficient double").coalesce(1).write.parquet(
         f"{run}/coefficients"
     )
@@ -107,12 +100,33 @@ def run_linear_job(spark: SparkSession, tables_dir: str, run: str) -> None:
         f"{run}/explained_variance"
     )
     spark.createDataFrame(
-        results,
-        "model string, params_json string, test_accuracy double, test_f1_macro double, test_f1_weighted double, "
-        "cv_f1_macro_mean double, cv_f1_macro_std double",
+        results, "model string, params_json string, test_accuracy double, test_f1_macro double, test_f1_weighted double"
     ).coalesce(1).write.parquet(f"{run}/results")
 
 
+def linear_models_run(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the saved linear models; scoring needs no cross-validation, so it does not wait for one."""
+    return job_run(spark, tables_dir, "linear_models", lambda run: run_linear_models(spark, tables_dir, run))
+
+
+def run_linear_job(spark: SparkSession, tables_dir: str, run: str) -> None:
+    """Cross-validate the configurations of the saved models and put all their scores in one table."""
+    scores = spark.read.parquet(f"{linear_models_run(spark, tables_dir)}/results")
+    train = pipeline.training_matrix(spark, tables_dir).where(F.col("split") == "train")
+    report_rows = sampling.stratified_sample(train, REPORT_SAMPLE, seed=REPORT_SEED).persist()
+    folds, summary = [], []
+    for name in VARIANTS:
+        cv = cross_validate(report_rows, name, REPORT_FOLDS, REPORT_SEED)
+        folds.extend(cv)
+        values = [s for _, _, s in cv]
+        mean = sum(values) / len(values)
+        summary.append((name, mean, (sum((s - mean) ** 2 for s in values) / len(values)) ** 0.5))
+    report_rows.unpersist()
+    spark.createDataFrame(folds, "model string, fold int, f1_macro double").coalesce(1).write.parquet(f"{run}/cv_folds")
+    validated = spark.createDataFrame(summary, "model string, cv_f1_macro_mean double, cv_f1_macro_std double")
+    scores.join(validated, "model").coalesce(1).write.parquet(f"{run}/results")
+
+
 def linear_run(spark: SparkSession, tables_dir: str) -> str:
     return job_run(spark, tables_dir, "linear_job", lambda run: run_linear_job(spark, tables_dir, run))
 
@@ -149,7 +163,7 @@ def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_scoring(spark: SparkSession, tables_dir: str, model: str = "linear_l2") -> DataFrame:
     """Every known record scored with a saved (reloaded) linear model: label and three probabilities."""
-    path = f"{linear_run(spark, tables_dir)}/models/{model}"
+    path = f"{linear_models_run(spark, tables_dir)}/models/{model}"
     scored = LinearValuationModel.load(path).transform(pipeline.training_matrix(spark, tables_dir))
     return scored.select(
         "bbl", F.lit(model).alias("model"), "prediction", "p_undervalued", "p_fairly_valued", "p_overvalued", "confidence"
@@ -160,7 +174,7 @@ def label_forecast(spark: SparkSession, tables_dir: str, model: str = "linear_l2
     """Next year's label of every known record, by a saved model and the features moved forward one year (stage)."""
 
     def build():
-        scored = LinearValuationModel.load(f"{linear_run(spark, tables_dir)}/models/{model}").transform(
+        scored = LinearValuationModel.load(f"{linear_models_run(spark, tables_dir)}/models/{model}").transform(
             pipeline.forecast_matrix(spark, tables_dir)
         )
         return scored.select(
@@ -178,7 +192,7 @@ def label_forecast(spark: SparkSession, tables_dir: str, model: str = "linear_l2
 
 def run_result_tables(spark: SparkSession, tables_dir: str, run: str) -> None:
     """Write the results of the linear models and the forest as CSV tables, then list them as read back."""
-    linear = linear_run(spark, tables_dir)
+    linear, models = linear_run(spark, tables_dir), linear_models_run(spark, tables_dir)
     scores = {"test_accuracy": "Test Accuracy", "test_f1_macro": "Test F1 Macro", "test_f1_weighted": "Test F1 Weighted",
               "cv_f1_macro_mean": "CV F1 Macro", "cv_f1_macro_std": "CV F1 Std"}
     # All of these tables have one row per model, component or feature, so one sorted file each.
@@ -188,10 +202,10 @@ def run_result_tables(spark: SparkSession, tables_dir: str, run: str) -> None:
             F.col("model").alias("Model"), *[F.round(c, 4).alias(n) for c, n in scores.items()], F.col("params_json").alias("Best Params")
         )
     }
-    variance = spark.read.parquet(f"{linear}/explained_variance")
+    variance = spark.read.parquet(f"{models}/explained_variance")
     labels = sorted(config.LABELS)
     for name in VARIANTS:
-        weights = LinearValuationModel.load(f"{linear}/models/{name}").attribution()
+        weights = LinearValuationModel.load(f"{models}/models/{name}").attribution()
         rows = [(f, *[float(weights[config.LABELS.index(c)][j]) for c in labels]) for j, f in enumerate(config.FEATURES)]
         tables[f"{name}_coefficients"] = spark.createDataFrame(rows, "feature string, " + ", ".join(f"{c} double" for c in labels)).coalesce(1)
         tables[f"{name}_pca_explained_variance"] = (
@@ -222,7 +236,7 @@ def model_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_attribution(spark: SparkSession, tables_dir: str, model: str = "linear_l2", top: int = 20) -> DataFrame:
     """Top features per label by absolute weight, component weights mapped back through the loadings."""
-    m = LinearValuationModel.load(f"{linear_run(spark, tables_dir)}/models/{model}")
+    m = LinearValuationModel.load(f"{linear_models_run(spark, tables_dir)}/models/{model}")
     w = m.attribution()
     rows = []
     for ci, label in enumerate(config.LABELS):
