@@ -171,12 +171,17 @@ def model_scoring(spark: SparkSession, tables_dir: str, model: str = "linear_l2"
 
 
 def label_forecast(spark: SparkSession, tables_dir: str, model: str = "linear_l2") -> DataFrame:
-    """Next year's label of every known record, by a saved model and the features moved forward one year (stage)."""
+    """Next year's label of every known record, by a saved model and the features moved forward one year (stage).
+
+    Without known records there is nothing to learn from or to forecast, and no rows.
+    """
 
     def build():
-        scored = LinearValuationModel.load(f"{linear_models_run(spark, tables_dir)}/models/{model}").transform(
-            pipeline.forecast_matrix(spark, tables_dir)
-        )
+        matrix = pipeline.forecast_matrix(spark, tables_dir)
+        if matrix.isEmpty():
+            columns = "bbl string, model string, status_2026 string, forecast_2027 string"
+            return spark.createDataFrame([], columns + "".join(f", p_{c} double" for c in config.LABELS))
+        scored = LinearValuationModel.load(f"{linear_models_run(spark, tables_dir)}/models/{model}").transform(matrix)
         return scored.select(
             "bbl",
             F.lit(model).alias("model"),
