@@ -48,15 +48,26 @@ SAMPLE_DOCUMENTS = 1_000  # about as many documents are sampled to train the dic
 SAMPLE_IDS = 4_096  # and so many ids at most of each
 #: A word before a mark, a line break, a space or the end; or all up to the next space.
 PARTS = re.compile(r" ?[^\W_]+(?=[.,;:!?\n ]|$)| ?[^ ]+| ")
+#: Letters below this one are letters in every version of Unicode in use, so all splitting patterns keep them together.
+LATER_LETTERS = "\u0530"
 NO_ID = -(1 << 63)  # stands for a null document id
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: printable ones as they are, the others from U+0100 on."""
+    printable = {b for b in range(256) if chr(b).isprintable() and b not in b" \xa0\xad"}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+
+
 class ByteEncoder:
     """The tokenizers library's ids of whole texts, asked once for each word and kept.
 
     Byte-level vocabularies never join a space to what comes before it, nor a
     mark to letters or digits, so a text in which white space only stands singly
-    is encoded word by word, with the marks behind words on their own.
+    is encoded word by word, with the marks behind words on their own. A word of
+    letters alone is one unit to the library's splitting pattern, so it goes
+    straight to the library's merging model, which takes half the time.
     """
 
     def __init__(self, vocabulary: bytes, special: bool = True):
@@ -65,11 +76,18 @@ class ByteEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = not special
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _byte_letters()
         self.known = RecentResults()
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         return (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _merged(self, word: str) -> bytes:
+        """Ids of a word that the splitting pattern leaves whole."""
+        shown = word.replace(" ", self.letters[32]) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.merge(shown)]).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         whole = [i for i, text in enumerate(texts) if re.search(r"\s\s", text)]
@@ -77,7 +95,13 @@ class ByteEncoder:
         for i in whole:
             split[i] = []
         new = self.known.missing({word for words in split for word in words})
-        self.known.update(zip(new, self._encode(new)))
+        mixed = []
+        for word in new:
+            if word.lstrip(" ").isalpha() and max(word) < LATER_LETTERS:
+                self.known[word] = self._merged(word)
+            else:
+                mixed.append(word)
+        self.known.update(zip(mixed, self._encode(mixed)))
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             encoded[i] = ids
