@@ -12,6 +12,9 @@ for the repeat removal, so it scales with the number of lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,6 +208,18 @@ def roll_schema() -> str:
     return ", ".join(f"{n} {t}" for n, t in config.ROLL_COLUMNS)
 
 
+def lines_of_other_years(lines: DataFrame, done_years: list[int]) -> DataFrame:
+    """Lines whose file names a fiscal year that is not among ``done_years``.
+
+    Each year's files lie in a range of names, which Parquet can skip row groups
+    by, unlike the year inside the name. File names are read first, alone.
+    """
+    other = ~F.col("fy").isin(done_years)
+    years = with_file_names(lines.select("source_file")).where(other).groupBy("fy").agg(F.min("source_file").alias("first"), F.max("source_file").alias("last"))
+    ranges = [F.col("source_file").between(r["first"], r["last"]) for r in years.collect()]
+    return with_file_names(lines.where(reduce(or_, ranges, F.lit(False)))).where(other).select(*lines.columns)
+
+
 def ingest_roll(lines: DataFrame, layout: DataFrame, root: str) -> DataFrame:
     """Ingest the roll into one stored table per fiscal year under ``root``; return the stored roll.
 
@@ -217,8 +232,7 @@ def ingest_roll(lines: DataFrame, layout: DataFrame, root: str) -> DataFrame:
     spark = lines.sparkSession
     done = store.written_years(spark, root)
     done_years = [int(y[2:]) for y in done]
-    fy = F.regexp_extract("source_file", YEAR_PATTERN, 1).try_cast("int")
-    pending = lines.where(~fy.isin(done_years)) if done_years else lines
+    pending = lines_of_other_years(lines, done_years) if done_years else lines
     clean = distinct_roll(clean_roll(pending, layout))
     todo = [
         f"FY{r['fy']}"

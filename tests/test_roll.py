@@ -175,3 +175,12 @@ def test_roll_profile_counts_nulls_per_year_and_column(spark, small_dir):
                 want[(fy, c)] = (nulls, len(rows))
     got = {(r["fiscal_year"], r["column_name"]): (r["null_count"], r["row_count"]) for r in queries.roll_profile(spark, small_dir).collect()}
     assert got == want
+
+
+def test_finished_years_are_skipped_by_file_name(spark, scratch):
+    rows = [(f"fy{y}_{c}_001.txt", i, b"x") for y in (2020, 2021, 2022) for c in ("tc1", "tc234") for i in range(3)] + [("notes.txt", 1, b"x"), (None, 1, b"x")]
+    spark.createDataFrame(rows, "source_file string, line_no long, line binary").write.parquet(f"{scratch}/lines")
+    left = roll_source.lines_of_other_years(spark.read.parquet(f"{scratch}/lines"), [2020, 2022])
+    assert {r["source_file"] for r in left.collect()} == {"fy2021_tc1_001.txt", "fy2021_tc234_001.txt"} and left.count() == 6
+    assert "GreaterThanOrEqual(source_file,fy2021_tc1_001.txt)" in left._jdf.queryExecution().toString()
+    assert roll_source.lines_of_other_years(spark.read.parquet(f"{scratch}/lines"), [2020, 2021, 2022]).isEmpty()
