@@ -60,46 +60,46 @@ def snapshot_columns(year: int = 2025) -> dict[str, Column]:
     }
 
 
-def log_history_columns() -> dict[str, Column]:
-    return {f"log_{m}_fy{y}": log1p0(h(m, y)) for m in config.MEASURES for y in YEARS}
+def log_history_columns(years=YEARS) -> dict[str, Column]:
+    return {f"log_{m}_fy{y}": log1p0(h(m, y)) for m in config.MEASURES for y in years}
 
 
-def yoy_columns() -> dict[str, Column]:
+def yoy_columns(years=YEARS) -> dict[str, Column]:
     out = {}
     for prefix, m in (("assess", "finacttot"), ("land", "finactland"), ("mkt", "finmkttot")):
-        for y in YEARS[1:]:
+        for y in years[1:]:
             out[f"{prefix}_yoy_fy{y}"] = clip(growth(h(m, y), h(m, y - 1)), -1.0, 5.0)
     return out
 
 
-def trend_columns() -> dict[str, Column]:
-    first, last = YEARS[0], YEARS[-1]
+def trend_columns(years=YEARS) -> dict[str, Column]:
+    first, last = years[0], years[-1]
     at = clip(growth(h("finacttot", last), h("finacttot", first)), -1.0, 10.0)
     mt = clip(growth(h("finmkttot", last), h("finmkttot", first)), -1.0, 10.0)
     return {"assess_trend": at, "mkt_trend": mt, "mkt_vs_assess_trend_spread": clip(mt - at, -10.0, 10.0)}
 
 
-def volatility_column() -> Column:
-    """Sample standard deviation of the five assessed YoY values; 0 when undefined."""
-    vals = [F.col(f"assess_yoy_fy{y}") for y in YEARS[1:]]
+def volatility_column(years=YEARS) -> Column:
+    """Sample standard deviation of the assessed YoY values; 0 when undefined."""
+    vals = [F.col(f"assess_yoy_fy{y}") for y in years[1:]]
     n = len(vals)
     mean = sum(vals[1:], vals[0]) / n
     ss = sum([(v - mean) * (v - mean) for v in vals[1:]], (vals[0] - mean) * (vals[0] - mean))
     return F.coalesce(F.sqrt(ss / (n - 1)), F.lit(0.0))
 
 
-def projection_columns() -> dict[str, Column]:
-    """Least-squares line through the six history years (positions 0..5), evaluated at position 6.
+def projection_columns(years=YEARS) -> dict[str, Column]:
+    """Least-squares line through the history years (positions 0, 1, ...), evaluated at the next position.
 
-    With x centred at 2.5, slope = sum((x - 2.5) * y) / 17.5; the projection
-    is mean + slope * 3.5.
+    For six years x is centred at 2.5 and slope = sum((x - 2.5) * y) / 17.5; the
+    projection is mean + slope * 3.5.
     """
-    n = len(YEARS)
+    n = len(years)
     xbar = (n - 1) / 2
     sxx = sum((i - xbar) ** 2 for i in range(n))
     out = {}
     for m in config.MEASURES:
-        ys = [z(h(m, y)) for y in YEARS]
+        ys = [z(h(m, y)) for y in years]
         mean = sum(ys[1:], ys[0]) / n
         slope = sum([(i - xbar) * ys[i] for i in range(1, n)], (0 - xbar) * ys[0]) / sxx
         proj = F.greatest(F.lit(0.0), mean + slope * (n - xbar))
@@ -110,43 +110,43 @@ def projection_columns() -> dict[str, Column]:
     return out
 
 
-def gap_columns() -> dict[str, Column]:
+def gap_columns(years=YEARS) -> dict[str, Column]:
     return {
         f"mkt_assess_gap_yoy_fy{y}": clip(F.col(f"mkt_yoy_fy{y}") - F.col(f"assess_yoy_fy{y}"), -5.0, 5.0)
-        for y in YEARS[1:]
+        for y in years[1:]
     }
 
 
-def cumulative_columns() -> dict[str, Column]:
-    first = YEARS[0]
-    out = {f"cumul_growth_fy{y}": clip(growth(h("finacttot", y), h("finacttot", first)), -1.0, 10.0) for y in YEARS[1:]}
+def cumulative_columns(years=YEARS) -> dict[str, Column]:
+    first = years[0]
+    out = {f"cumul_growth_fy{y}": clip(growth(h("finacttot", y), h("finacttot", first)), -1.0, 10.0) for y in years[1:]}
     out.update(
-        {f"cumul_mkt_growth_fy{y}": clip(growth(h("finmkttot", y), h("finmkttot", first)), -1.0, 10.0) for y in YEARS[1:]}
+        {f"cumul_mkt_growth_fy{y}": clip(growth(h("finmkttot", y), h("finmkttot", first)), -1.0, 10.0) for y in years[1:]}
     )
     return out
 
 
-def acceleration_columns() -> dict[str, Column]:
+def acceleration_columns(years=YEARS) -> dict[str, Column]:
     return {
         f"assess_accel_fy{y}": clip(F.col(f"assess_yoy_fy{y}") - F.col(f"assess_yoy_fy{y - 1}"), -5.0, 5.0)
-        for y in YEARS[2:]
+        for y in years[2:]
     }
 
 
-def area_history_columns() -> dict[str, Column]:
-    out = {f"assess_per_sqft_fy{y}": z(h("finacttot", y)) / min1("gross_sqft") for y in YEARS}
+def area_history_columns(years=YEARS) -> dict[str, Column]:
+    out = {f"assess_per_sqft_fy{y}": z(h("finacttot", y)) / min1("gross_sqft") for y in years}
     out.update(
         {
             f"land_ratio_fy{y}": clip(z(h("finactland", y)) / min1(F.coalesce(h("finacttot", y), F.lit(1.0))), 0.0, 1.0)
-            for y in YEARS
+            for y in years
         }
     )
     return out
 
 
-def consistency_columns() -> dict[str, Column]:
+def consistency_columns(years=YEARS) -> dict[str, Column]:
     def total(s):
-        cols = [F.col(f"{s}_{y}") for y in YEARS]
+        cols = [F.col(f"{s}_{y}") for y in years]
         return sum(cols[1:], cols[0]).cast("int")
 
     o, u, f = total("overvalued"), total("undervalued"), total("fairly_valued")
@@ -164,13 +164,13 @@ def cap_flag_column(lo: float = 0.04, hi: float = 0.07) -> Column:
     return F.when(F.col(f"assess_yoy_fy{y}").between(lo, hi), 1).otherwise(0).cast("int")
 
 
-def with_row_features(known: DataFrame, as_of: int = config.BASE_YEAR) -> DataFrame:
-    """All per-row features, layered so each layer reads the one before (no withColumn loops)."""
+def with_row_features(known: DataFrame, as_of: int = config.BASE_YEAR, years=YEARS) -> DataFrame:
+    """All per-row features over the history ``years``, layered so each layer reads the one before (no withColumn loops)."""
     df = known.withColumns(structure_columns(as_of))
-    df = df.withColumns({**snapshot_columns(), **log_history_columns(), **yoy_columns(), **trend_columns(),
-                         **projection_columns(), **cumulative_columns(), **area_history_columns(),
-                         **consistency_columns()})
-    df = df.withColumns({"assess_volatility": volatility_column(), **gap_columns(), **acceleration_columns(),
+    df = df.withColumns({**snapshot_columns(), **log_history_columns(years), **yoy_columns(years), **trend_columns(years),
+                         **projection_columns(years), **cumulative_columns(years), **area_history_columns(years),
+                         **consistency_columns(years)})
+    df = df.withColumns({"assess_volatility": volatility_column(years), **gap_columns(years), **acceleration_columns(years),
                          "assess_at_cap": cap_flag_column()})
     return df
 
@@ -239,7 +239,12 @@ def with_category_codes(known: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def feature_table(
-    known: DataFrame, sale_aggs: DataFrame | None, as_of: int = config.BASE_YEAR, categories: DataFrame | None = None
+    known: DataFrame,
+    sale_aggs: DataFrame | None,
+    as_of: int = config.BASE_YEAR,
+    categories: DataFrame | None = None,
+    years: tuple[int, ...] = YEARS,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """bbl, row_id, target_2026 and the 138 features in model order, one row per known record.
 
@@ -249,12 +254,14 @@ def feature_table(
     ``sale_aggs`` is the per-lot sale aggregate; without it the sales
     features are zero. Ages count up to ``as_of``. ``categories`` is the
     dictionary that a model learned with; without it the records' own is taken.
+    With fewer history ``years``, the features of the others are zero. Columns
+    named in ``also`` are kept.
     """
     from peerval.operators.sales_stats import sale_features
 
     history = {history_column(m, y) for y in config.HISTORY_YEARS for m in config.MEASURES}
     raw = [c for c in known.columns if c in history or c in dict(config.ROLL_COLUMNS)]
-    df = with_row_features(known.withColumn("row_id", F.md5(F.to_json(F.struct(*raw)))), as_of)
+    df = with_row_features(known.withColumn("row_id", F.md5(F.to_json(F.struct(*raw)))), as_of, years)
     df = with_benchmarks(df)
     df = with_category_codes(df, category_dictionary(known) if categories is None else categories)
     if sale_aggs is not None:
@@ -265,4 +272,4 @@ def feature_table(
             cols.append(F.col(f).cast("double").alias(f))
         else:
             cols.append(F.lit(0.0).alias(f))
-    return df.select("bbl", "row_id", "target_2026", *cols)
+    return df.select("bbl", "row_id", "target_2026", *also, *cols)

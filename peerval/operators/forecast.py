@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerval import config
+from peerval.operators.metrics import classification_metrics
 from peerval.operators.panel import history_column
 from peerval.operators.quantiles import group_quantiles
 
@@ -63,3 +64,54 @@ def feature_drift(old: DataFrame, new: DataFrame, names=config.FEATURES) -> Data
     )
     feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("place") + 1)
     return psi.select((F.col("place") + 1).alias("position"), feature.alias("feature"), "old_mean", "new_mean", "psi")
+
+
+def status_of(year: int):
+    """The status of a labelled record in ``year``; unknown where no flag is set."""
+    if year == config.BASE_YEAR:
+        return F.col("target_2026")
+    status = F.lit(config.UNKNOWN)
+    for s in config.LABELS:
+        status = F.when(F.col(f"{s}_{year}") == 1, s).otherwise(status)
+    return status
+
+
+def before_year(labelled: DataFrame, year: int, history: int = 5) -> DataFrame:
+    """``labelled`` as it stood when fiscal year ``year`` was still to come.
+
+    The label column holds the status of ``year`` and ``status_before`` that of the
+    year before. The last ``history`` years before ``year`` stand under the names
+    of the years before the base year, where a model finds them; columns of
+    earlier years are left out.
+    """
+    back = config.BASE_YEAR - year
+    names = config.HISTORY_YEARS[-history:]
+    if names[0] - back < config.HISTORY_YEARS[0]:
+        raise ValueError(f"no {history} years of history before {year}")
+    moved = {"target_2026": status_of(year)}
+    for y in config.HISTORY_YEARS:
+        columns = {history_column(m, y): history_column(m, y - back) for m in config.MEASURES}
+        columns |= {f"{s}_{y}": f"{s}_{y - back}" for s in config.LABELS}
+        moved |= {name: F.col(source) if y in names else None for name, source in columns.items()}
+    kept = [(c, moved.get(c, F.col(c))) for c in labelled.columns]
+    return labelled.select(*[value.alias(c) for c, value in kept if value is not None], status_of(year - 1).alias("status_before"))
+
+
+def backtest(forecasts: DataFrame) -> DataFrame:
+    """Per borough: how often forecasts met the status that came, beside repeating the year before's.
+
+    ``forecasts`` has boro, status_before, status and forecast, all of them known.
+    """
+    changed = F.col("status_before") != F.col("status")
+    counts = forecasts.groupBy("boro").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(changed).alias("changed"),
+        F.count_if(changed & (F.col("forecast") == F.col("status"))).alias("changes_found"),
+    )
+    for name, guess in (("model", "forecast"), ("repeat", "status_before")):
+        pairs = forecasts.select(F.col("boro").alias("model"), F.col("status").alias("truth"), F.col(guess).alias("prediction"))
+        scores = classification_metrics(pairs).select(
+            F.col("model").alias("boro"), F.col("accuracy").alias(f"{name}_accuracy"), F.col("f1_macro").alias(f"{name}_f1_macro")
+        )
+        counts = counts.join(scores, "boro")
+    return counts

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.models import forest
+from peerval.models import forest, market_price
 from peerval.models.linear import N_COMPONENTS, VARIANTS, LinearValuationModel, params_json
-from peerval.operators import metrics, sampling
+from peerval.operators import forecast, metrics, sampling
 from peerval.plans import pipeline, stages
 from peerval.sources import csv_tables
 
@@ -195,6 +195,51 @@ def label_forecast(spark: SparkSession, tables_dir: str, model: str = "linear_l2
     return stages.stage(spark, tables_dir, f"forecast_{model}", build)
 
 
+def run_backtest(spark: SparkSession, tables_dir: str, run: str, variant: str = "linear_l2") -> None:
+    """Fit a model on last year's statuses, save it, and write its forecast of each record beside the base year's status."""
+    known, coming = (pipeline.backtest_matrix(spark, tables_dir, y) for y in (config.BASE_YEAR - 1, config.BASE_YEAR))
+    coming = coming.where(F.col("status_before") != config.UNKNOWN)
+    columns = ["bbl", "boro", "status_before", F.col("target_2026").alias("status")]
+    if known.isEmpty():
+        forecasts = coming.select(*columns, F.lit(None).cast("string").alias("forecast")).limit(0)
+    else:
+        v = VARIANTS[variant]
+        LinearValuationModel.fit(known.persist(), v["alpha"], v["l1_ratio"]).save(f"{run}/model")
+        known.unpersist()
+        forecasts = LinearValuationModel.load(f"{run}/model").transform(coming).select(*columns, F.col("prediction").alias("forecast"))
+    forecasts.write.parquet(f"{run}/forecasts")
+    forecast.backtest(spark.read.parquet(f"{run}/forecasts")).coalesce(1).write.parquet(f"{run}/results")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well last year's model forecasts the labels of the base year, per borough, beside repeating the old status."""
+    run = job_run(spark, tables_dir, "forecast_backtest", lambda run: run_backtest(spark, tables_dir, run))
+    return spark.read.parquet(f"{run}/results")
+
+
+def run_market_prices(spark: SparkSession, tables_dir: str, run: str) -> None:
+    """Fit the price model on all but the latest year's sales, price every lot, and compare both with that year's sales."""
+    market_price.priced_sales(pipeline.sales(spark, tables_dir)).write.parquet(f"{run}/sales")
+    sold = spark.read.parquet(f"{run}/sales")
+    latest = sold.agg(F.max("sale_year")).first()[0]
+    train, test = sold.where(F.col("sale_year") < latest), sold.where(F.col("sale_year") == latest)
+    lots = market_price.lot_traits(pipeline.roll(spark, tables_dir), latest)
+    if train.isEmpty():
+        unpriced = F.lit(None).cast("double").alias("estimate")
+        priced_lots, priced_sales = lots.select("*", unpriced), test.select("*", unpriced)
+    else:
+        market_price.fit(train, f"{run}/model")
+        priced_lots, priced_sales = (market_price.estimated(df, f"{run}/model") for df in (lots, test))
+    priced_lots.select("bbl", "bldg_class", "gross_sqft", "estimate").write.parquet(f"{run}/estimates")
+    market_price.error_report(priced_sales, train).coalesce(1).write.parquet(f"{run}/results")
+
+
+def market_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median relative error of estimated market prices on the latest year's sales, per borough, beside a plain area rate."""
+    run = job_run(spark, tables_dir, "market_prices", lambda run: run_market_prices(spark, tables_dir, run))
+    return spark.read.parquet(f"{run}/results")
+
+
 def run_result_tables(spark: SparkSession, tables_dir: str, run: str) -> None:
     """Write the results of the linear models and the forest as CSV tables, then list them as read back."""
     linear, models = linear_run(spark, tables_dir), linear_models_run(spark, tables_dir)
@@ -275,12 +320,14 @@ def forest_importance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "N_COMPONENTS",
     "cross_validation",
+    "forecast_backtest",
     "forest_importance",
     "forest_importance_audit",
     "forest_model_job",
     "label_forecast",
     "linear_attribution",
     "linear_model_job",
+    "market_price_model",
     "model_result_tables",
     "model_scoring",
 ]

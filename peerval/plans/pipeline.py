@@ -10,6 +10,8 @@ see ``stages``). All of them are whole-table Spark jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from peerval import config
 from peerval.functions.expr import strip_ws
 from peerval.operators import binning, panel, peers
 from peerval.plans import stages
+from peerval.sources import lot_index as lots
 from peerval.sources import roll as roll_source
 
 PANEL_HISTORY = [panel.history_column(m, y) for y in config.HISTORY_YEARS for m in config.MEASURES]
@@ -121,6 +124,16 @@ def labelled_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.stage(spark, tables_dir, "labelled", build)
 
 
+def lot_index(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the labelled records stored for lookups of a few lots (stage)."""
+    base = stages.stage_dir(spark, tables_dir, "lot_index")
+    done = stages.committed(spark, base) if stages.reuse_enabled(spark) else None
+    if done is None:
+        done = f"{base}/run-{uuid.uuid4().hex[:12]}"
+        lots.write_index(labelled_panel(spark, tables_dir), done)
+    return done
+
+
 def known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled rows whose FY2026 label is not unknown."""
     return labelled_panel(spark, tables_dir).where(F.col("target_2026") != config.UNKNOWN)
@@ -203,6 +216,25 @@ def forecast_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.stage(spark, tables_dir, "forecast_matrix", build)
 
 
+def backtest_matrix(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+    """Records whose status in ``year`` is known, with the features that were known before it (stage).
+
+    Category codes are those of the first year of the backtest, which its model learns with.
+    """
+    from peerval.operators import features, forecast, sales_stats
+
+    def seen(y: int) -> DataFrame:
+        return forecast.before_year(labelled_panel(spark, tables_dir), y).where(F.col("target_2026") != config.UNKNOWN)
+
+    def build():
+        codes = features.category_dictionary(seen(config.BASE_YEAR - 1))
+        sold = sales_stats.sale_aggregates(sales(spark, tables_dir), cutoff=year - 1)
+        table = features.feature_table(seen(year), sold, year, codes, config.HISTORY_YEARS[1:], ("boro", "status_before"))
+        return table.select("bbl", "boro", "status_before", "target_2026", feature_array().alias("features"))
+
+    return stages.stage(spark, tables_dir, f"backtest_{year}", build)
+
+
 def labels_before(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The FY2026 label of every record as first given, in the order of its peer groups (stage)."""
     return stages.stage(

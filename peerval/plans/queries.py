@@ -13,6 +13,7 @@ from peerval import config
 from peerval.functions.expr import strip_ws
 from peerval.operators import binning, comparables, forecast, label_studies, peers, quantiles, relabel, reports, revaluation
 from peerval.plans import pipeline, stages
+from peerval.sources import lot_index as lots
 from peerval.sources import roll as roll_source
 
 table = pipeline.table
@@ -651,6 +652,17 @@ def lot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def look_up(spark: SparkSession, tables_dir: str, typed: list[str]) -> DataFrame:
+    """Answer a few lookups at once, as a service does for its users: as ``lot_lookup``, but reading only those lots.
+
+    ``request_id`` is the text's place in ``typed``.
+    """
+    requests = spark.createDataFrame(list(enumerate(typed)), "request_id long, bbl_text string")
+    keys = [r["key"] for r in requests.select(strip_ws("bbl_text").alias("key")).collect()]
+    found = lots.read_lots(spark, pipeline.lot_index(spark, tables_dir), keys)
+    return reports.lot_lookup(requests, found, table(spark, tables_dir, "boroughs"))
+
+
 def exemplar_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One hundred labelled lots stratified by label and borough, with one quick pick per label."""
     return reports.exemplars(pipeline.labelled_panel(spark, tables_dir))
@@ -701,13 +713,16 @@ def lot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed lot key: attributes, label, assessment history, peer comparison and yearly status history."""
     look = lot_lookup(spark, tables_dir)
     labelled = pipeline.labelled_panel(spark, tables_dir)
-    hist = reports.value_history(labelled).groupBy("bbl").agg(
+    keys = table(spark, tables_dir, "lot_requests").select(strip_ws("bbl_text").alias("bbl")).distinct()
+    asked = labelled.join(keys, "bbl", "left_semi")
+    hist = reports.value_history(asked).groupBy("bbl").agg(
         F.array_sort(F.collect_set(F.struct("fy", "value"))).alias("assessment_history")
     )
-    status = reports.status_history(labelled).groupBy("bbl").agg(
+    status = reports.status_history(asked).groupBy("bbl").agg(
         F.array_sort(F.collect_set(F.struct("fy", "status"))).alias("status_history")
     )
-    peers_ = reports.peer_comparison(labelled).groupBy("bbl").agg(
+    # Peers are all lots; only the comparison is limited to those asked for.
+    peers_ = reports.peer_comparison(labelled).join(keys, "bbl", "left_semi").groupBy("bbl").agg(
         F.array_sort(F.collect_list(F.struct("value_per_sqft", "peer_size", "peer_median", "peer_p25", "peer_p75", "pct_vs_median",
                          "band_low", "band_high", "spread"))).alias("peer_comparisons")
     )
@@ -768,6 +783,15 @@ def lot_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lookup_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily usage of the lot lookup, kept up to date while requests arrive as a stream."""
+    from peerval.streaming import jobs as streams
+
+    root = _stream_root(spark, tables_dir, "lookup_activity")
+    requests = streams.table_stream(spark, tables_dir, "lot_requests")
+    return streams.lookup_activity(spark, requests, pipeline.labelled_panel(spark, tables_dir), root)
+
+
 def diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six checks with a verdict each: tree importances, model gap, collinearity, confidence, label sanity, sales coverage."""
     from peerval.plans import model_jobs

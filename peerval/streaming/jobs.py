@@ -240,3 +240,38 @@ def lot_lookup_stream(spark: SparkSession, requests: DataFrame, labelled: DataFr
     )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/answers")
+
+
+# ── Lookup usage as a stream ───────────────────────────────────────────────────
+
+
+def lookup_activity(spark: SparkSession, requests: DataFrame, labelled: DataFrame, root: str) -> DataFrame:
+    """Daily usage of the lot lookup over a stream of requests: how many were made, how many found a lot, how many lots.
+
+    Each batch adds up its own requests by day and lot and writes new figures for
+    the days it touched, so a late request counts on its day. A request without a
+    time belongs to no day and is left out.
+    """
+    from peerval.functions.expr import strip_ws
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.select(F.to_date("requested_at").alias("day"), strip_ws("bbl_text").alias("lot")).where("day is not null")
+        typed = dated.groupBy("day", "lot").agg(F.count(F.lit(1)).alias("n"))
+        # A lot may have several records: it is found once.
+        found = labelled.select(F.col("bbl").alias("lot")).join(typed, "lot").dropDuplicates(["day", "lot"])
+        totals = typed.groupBy("day").agg(F.lit(None).cast("string").alias("lot"), F.sum("n").alias("requests"), F.lit(0).cast("long").alias("found"))
+        visits = totals.unionByName(found.select("day", "lot", F.lit(0).cast("long").alias("requests"), F.col("n").alias("found")))
+        write_batch(visits.sortWithinPartitions("day"), root, batch_id, "visits")
+        days = typed.select("day").distinct()
+        write_batch(daily_figures(read_all(spark, root, "visits").join(days, "day", "left_semi")), root, batch_id, "figures")
+
+    run_available(requests, root, handle)
+    figures = read_all(spark, root, "figures")
+    if figures is None:
+        return spark.createDataFrame([], "day date, requests long, found long, lots long")
+    return latest_versions(figures, ["day"]).drop("_batch")
+
+
+def daily_figures(visits: DataFrame) -> DataFrame:
+    """One row per day of the requests, the found ones and the different lots among them."""
+    return visits.groupBy("day").agg(F.sum("requests").alias("requests"), F.sum("found").alias("found"), F.count_distinct("lot").alias("lots"))

@@ -90,3 +90,21 @@ def test_lookup_stream_equals_batch(spark, small_dir, scratch):
     assert Counter(tuple(r) for r in out.collect()) == batch
     again = streams.lot_lookup_stream(spark, stream_of(spark, f"{scratch}/in", req.schema), labelled, boroughs, f"{scratch}/state")
     assert again.count() == out.count()
+
+
+def test_lookup_activity_counts_late_and_repeated_requests_once(spark, scratch):
+    """Requests made up for the test arrive in three batches, out of order, with a restart before the last."""
+    labelled = spark.createDataFrame([("1000010001",), ("1000010001",), ("1000010002",), (None,)], "bbl string")
+    arrivals = [
+        [(1, "2026-01-05 10:00:00", " 1000010001\t"), (2, "2026-01-06 00:00:00", "1000010001"), (3, "2026-01-05 23:59:59", None)],
+        [(4, "2026-01-05 11:00:00", "1000010001"), (5, "2026-01-05 12:00:00", "1000010002"), (6, "2026-01-07 09:00:00", "")],
+        [(7, "2026-01-06 08:00:00", "9-00001-0001"), (8, None, "1000010001")],
+    ]
+    schema = "request_id long, requested_at string, bbl_text string"
+    for i, rows in enumerate(arrivals):
+        batch = spark.createDataFrame(rows, schema).withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz"))
+        batch.coalesce(1).write.parquet(f"{scratch}/in/a{i}")
+        if i:
+            out = streams.lookup_activity(spark, stream_of(spark, f"{scratch}/in", batch.schema), labelled, f"{scratch}/state")
+    expected = {("2026-01-05", 4, 3, 2), ("2026-01-06", 2, 1, 1), ("2026-01-07", 1, 0, 0)}
+    assert {(str(r["day"]), r["requests"], r["found"], r["lots"]) for r in out.collect()} == expected
