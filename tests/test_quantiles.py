@@ -82,3 +82,15 @@ def test_heavy_ties_collapse_before_the_sort(spark):
     mine = quantiles.group_quantiles(df, [], "x", PROBS, NAMES).first()
     ref = df.agg(*[F.percentile("x", p).alias(nm) for p, nm in zip(PROBS, NAMES)]).first()
     assert [mine[nm] for nm in NAMES] == [ref[nm] for nm in NAMES]
+
+
+def test_rows_do_not_carry_their_keys_twice_into_the_join(spark):
+    df = spark.createDataFrame([(1.0, "a", "x"), (3.0, "a", "y"), (5.0, None, "z")], "v double, g string, other string")
+    out = quantiles.with_group_quantiles(df, ["g"], "v", [0.5], ["med"])
+    assert out.columns == ["v", "g", "other", "n", "med"]
+    assert {tuple(r) for r in out.collect()} == {(1.0, "a", "x", 2, 2.0), (3.0, "a", "y", 2, 2.0), (5.0, None, "z", 1, 5.0)}
+    node = out._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    carried = {c.split("#")[0] for c in node.children().head().output().mkString(",").split(",")}
+    assert carried == {"v", "other", quantiles.KEY}
