@@ -6,8 +6,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.operators import peers
-from peerval.plans import pipeline
+from peerval.operators import peers, quantiles
+from peerval.plans import pipeline, stages
 
 SCHEMA = "id long, boro long, bldg_class string, fintaxclass string, yrbuilt_bin string, resarea_bin string, mktval_bin string, v double"
 
@@ -116,3 +116,16 @@ def test_hot_group_with_ties_matches_brute_force(spark):
     for _, r in merged.iterrows():
         lv = None if pd.isna(r["peer_level"]) else int(r["peer_level"])
         assert (r["status"], lv) == want.get(r["index"], ("unknown", None))
+
+
+def test_number_of_written_tables_does_not_grow_with_the_levels(spark, monkeypatch):
+    written = []
+    for module in (peers, quantiles):
+        monkeypatch.setattr(module, "fresh_dir", lambda spark, purpose: written.append(purpose) or stages.fresh_dir(spark, purpose))
+    rows = rows_of(spark, [(i, 1, "A1", "1", "1920", "xs", "q1", float(i)) for i in range(12)])
+    counts = []
+    for levels in (config.PEER_LEVELS[-1:], config.PEER_LEVELS):
+        written.clear()
+        assert {r["peer_median"] for r in peers.classify_peers(rows, levels=levels).collect()} == {5.5}
+        counts.append(len(written))
+    assert counts[0] == counts[1]
