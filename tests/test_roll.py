@@ -184,3 +184,21 @@ def test_finished_years_are_skipped_by_file_name(spark, scratch):
     assert {r["source_file"] for r in left.collect()} == {"fy2021_tc1_001.txt", "fy2021_tc234_001.txt"} and left.count() == 6
     assert "GreaterThanOrEqual(source_file,fy2021_tc1_001.txt)" in left._jdf.queryExecution().toString()
     assert roll_source.lines_of_other_years(spark.read.parquet(f"{scratch}/lines"), [2020, 2021, 2022]).isEmpty()
+
+
+def test_lines_of_a_file_are_not_gathered(spark, scratch):
+    """However many lines a file has, they are not sent to one task to learn the file's width."""
+    names = ("fy2026_tc1_000.txt", "fy2026_tc234_000.txt")
+    lines_df(spark, [(n, i, make_line(lot=str(i))) for n in names for i in range(1, 4)]).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        layout = layout_df(spark)
+        batch = roll_source.roll_of_records(roll_source.parsed_records(lines, layout), roll_source.file_marks(lines))
+        for rows in (roll_source.clean_roll(lines, layout), batch):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning(source_file" not in plan.split("BroadcastExchange")[0]
+            assert rows.distinct().count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
