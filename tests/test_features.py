@@ -89,3 +89,20 @@ def test_benchmarks_null_key(spark):
     assert out["0"]["zip_median_assess"] == 25.0 and out["0"]["zip_mean_assess"] == 25.0
     assert out["n"]["zip_median_assess"] is None and out["n"]["assess_vs_zip_median"] is None
     assert out["n"]["bldg_class_median_assess"] == 20.0
+
+
+def test_records_are_shuffled_for_sales_only(spark):
+    known = frame(spark, [record(bbl="a", zip_code="1", bldg_class="A", boro=1)]).withColumn("target_2026", F.lit("overvalued"))
+    sold = spark.createDataFrame([("a", 2, 5e5, 2024, 6e5, 5.5e5, 0.1)], "bbl string, n_sales long, last_sale_price double, last_sale_year int, "
+                                 "max_sale_price double, median_sale_price double, sale_price_trend double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = features.feature_table(known, sold)
+        # The plan shows the records' own steps first, down to where they are read.
+        steps = table._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert (steps.count("SortMergeJoin"), steps.count("BroadcastHashJoin")) == (1, 6)
+        row = table.first()
+        assert (row["n_sales"], row["last_sale_price"], row["boro_code"]) == (2.0, 5e5, 0.0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
