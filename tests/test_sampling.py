@@ -75,3 +75,20 @@ def test_nulls_count_by_their_place(spark):
     row = spark.createDataFrame([("x", None, None, "x")], "a string, b string, c string, d string")
     hashes = row.select(sampling.row_hash(row, 1, ["a", "b"]), sampling.row_hash(row, 1, ["c", "d"])).first()
     assert hashes[0] != hashes[1]
+
+
+def test_split_and_sample_shuffle_no_records(spark, scratch):
+    labelled(spark, {"a": 300, "b": 170}).withColumn("text", F.concat(F.lit("text of "), "bbl")).write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    ranks = {r["bbl"]: r["_rank"] for r in sampling.ranked(df, ["target_2026"], 42).collect()}
+    split = sampling.stratified_split(df)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    quotas = sampling.split_quotas({"a": 300, "b": 170}, 0.2)
+    assert all((r["split"] == "test") == (ranks[r["bbl"]] <= quotas[r["target_2026"]]) for r in split.collect())
+
+
+def test_split_of_equal_rows_keeps_quotas(spark):
+    df = spark.createDataFrame([("same", "a")] * 50 + [("same", "b")] * 30, "bbl string, target_2026 string")
+    found = Counter(tuple(r) for r in sampling.stratified_split(df).select("target_2026", "split").collect())
+    assert found == {("a", "test"): 10, ("a", "train"): 40, ("b", "test"): 6, ("b", "train"): 24}
+    assert sampling.stratified_sample(df, 8).count() == 8
