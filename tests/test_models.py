@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerval import config
-from peerval.models import matrix
+from peerval.models import forest, matrix
 from peerval.models.boosted import BoostedValuationModel, split_counts
 from peerval.models.linear import LinearValuationModel
 
@@ -69,3 +69,19 @@ def test_boosted_model_small(spark, scratch):
     total_internal = sum(m.trees[i].numNodes // 2 for m in model.models for i in range(m.getNumTrees))
     assert imp.count() == N_FEATURES
     assert imp.agg(F.sum("importance")).first()[0] == total_internal
+
+
+def test_forest_has_no_more_partitions_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    spark.sparkContext.setJobGroup("forest", "a forest of many small partitions")
+    try:
+        few = {"numTrees": 3, "maxDepth": 3}
+        model = forest.fit(synthetic(spark, n=200).repartition(3 * cores), few)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
+    assert model.getNumTrees == 3
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("forest") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [s.numTasks for s in stages if s and "RandomForest" in s.name]
+    assert tasks and max(tasks) <= cores
