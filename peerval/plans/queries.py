@@ -796,8 +796,12 @@ def diagnostics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six checks with a verdict each: tree importances, model gap, collinearity, confidence, label sanity, sales coverage."""
     from peerval.plans import model_jobs
 
-    audit = model_jobs.forest_importance_audit(spark, tables_dir).first()
-    comparison = model_jobs.linear_comparison(spark, tables_dir).collect()
+    audit, comparison = model_jobs.side_by_side(
+        spark,
+        tables_dir,
+        lambda *of: model_jobs.forest_importance_audit(*of).first(),
+        lambda *of: model_jobs.linear_comparison(*of).collect(),
+    )
     collinear = collinear_features(spark, tables_dir).count()
     scored = model_jobs.model_scoring(spark, tables_dir)
     borderline = scored.agg(F.avg(F.when(F.col("confidence") < 0.5, 1.0).otherwise(0.0)).alias("b")).first()["b"] or 0.0

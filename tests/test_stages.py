@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
-from peerval.plans import stages
+from peerval.models.linear import LinearValuationModel
+from peerval.plans import model_jobs, stages
 from peerval.streaming import jobs
 
 
@@ -31,3 +33,30 @@ def test_stream_reads_folder_and_file(spark, scratch, folder):
     stream = jobs.table_stream(spark, scratch if folder else f"{scratch}/tables", "lines")
     jobs.run_available(stream, f"{scratch}/state", lambda batch, _: seen.extend(row.id for row in batch.collect()))
     assert sorted(seen) == list(range(6))
+
+
+def test_jobs_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=20)
+
+    def job(name):
+        return lambda session, folder: (both.wait(), (name, folder))[1]
+
+    spark.conf.set("peerval.stages.reuse", "false")
+    try:
+        assert model_jobs.side_by_side(spark, "tables", job("a"), job("b")) == [("a", "tables"), ("b", "tables")]
+    finally:
+        spark.conf.unset("peerval.stages.reuse")
+
+
+def test_linear_model_is_saved_from_any_thread(spark, scratch):
+    class Part:
+        def save(self, path):
+            pass
+
+    model = LinearValuationModel([1.0], [2.0], Part(), Part(), {"alpha": 0.5})
+    spark.conf.set("peerval.stages.reuse", "false")
+    try:
+        model_jobs.side_by_side(spark, scratch, lambda _, folder: model.save(f"{folder}/model"))
+    finally:
+        spark.conf.unset("peerval.stages.reuse")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/model/scaler").collect()] == [(0, 1.0, 2.0)]
