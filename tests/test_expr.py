@@ -32,3 +32,8 @@ def test_strip_unicode_white_space(spark):
     out = [r[0] for r in spark.createDataFrame(rows, "t string").select(strip_ws("t")).collect()]
     assert out == ["3000070007", "1000010001", "1-2", None]
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+def test_numbers_followed_by_a_line_end(spark):
+    df = spark.createDataFrame([("12\n",), ("12\x85",), ("12 ",), ("\xa07.5",)], "t string")
+    assert [r[0] for r in df.select(to_double("t")).collect()] == [12.0, 12.0, 12.0, 7.5]

@@ -202,3 +202,15 @@ def test_lines_of_a_file_are_not_gathered(spark, scratch):
             assert rows.distinct().count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_are_split_once(spark):
+    lines = lines_df(spark, [("fy2026_tc1_000.txt", 1, make_line())])
+    plan = roll_source.parsed_records(lines, layout_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_lot_keys_of_unusual_numbers(spark):
+    rows = [(1, 23, 4), (5, 99999, 9999), (1, 123456, 4), (12, 3, 4), (0, 3, 4), (1, -3, 4), (1, 3, 10000)]
+    keys = spark.createDataFrame(rows, "boro long, block long, lot long").select(roll_source.lot_key(F.col("boro"), F.col("block"), F.col("lot")))
+    assert [r[0] for r in keys.collect()] == ["%d%05d%04d" % r for r in rows]
