@@ -37,3 +37,7 @@ def test_strip_unicode_white_space(spark):
 def test_numbers_followed_by_a_line_end(spark):
     df = spark.createDataFrame([("12\n",), ("12\x85",), ("12 ",), ("\xa07.5",)], "t string")
     assert [r[0] for r in df.select(to_double("t")).collect()] == [12.0, 12.0, 12.0, 7.5]
+
+
+def test_clip_names_its_value_once_per_use():
+    assert str(clip("amount", 0.0, 1.0)).count("amount") == 3
