@@ -214,3 +214,9 @@ def test_lot_keys_of_unusual_numbers(spark):
     rows = [(1, 23, 4), (5, 99999, 9999), (1, 123456, 4), (12, 3, 4), (0, 3, 4), (1, -3, 4), (1, 3, 10000)]
     keys = spark.createDataFrame(rows, "boro long, block long, lot long").select(roll_source.lot_key(F.col("boro"), F.col("block"), F.col("lot")))
     assert [r[0] for r in keys.collect()] == ["%d%05d%04d" % r for r in rows]
+
+
+def test_years_are_read_from_file_names_once_a_file(spark):
+    files = ["fy2026_tc1_000.txt", "fy2026_tc234_000.txt", "fy2019_tc1_000.txt", "notes.txt"]
+    years = roll_source.years_of_files(lines_df(spark, [(f, n, b"") for f in files for n in (1, 2)]))
+    assert {tuple(r) for r in years.collect()} == {(2026, True), (2019, False), (None, False)}
